@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we broadcast by hint. Above it the join is left to the
+# adaptive planner, which broadcasts only when the runtime size is small and
+# otherwise shuffles (splitting skewed partitions).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only when it holds at most ``max_rows`` rows.
+
+    Counting a dimension table is a cheap job; it proves the size bound
+    instead of assuming it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
