@@ -13,11 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators import naive, panel, reports
+from stockcast.functions.text import clean_code
+from stockcast.operators import cleaning, master, naive, panel, profile, quality, reports
 from stockcast.operators.cleaning import CATEGORY
+from stockcast.plans import loading
 from stockcast.session import scratch_path
+from stockcast.sources import batch as batch_checks
+from stockcast.sources import warehouse
 from stockcast.sources.files import parquet_stage
-from stockcast.sources.tables import load_tables
+from stockcast.sources.tables import load_batch, load_tables
 
 PANEL_TABLES = ["orders", "order_items", "products", "category_translation", "order_payments"]
 
@@ -119,3 +123,306 @@ def inventory_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-category totals of the lag-1 stocking rule's errors."""
     return reports.inventory_impact_summary(reports.inventory_impact(build_panel(spark, data_dir)))
+
+
+# --- profiling and quality ------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return load_tables(spark, data_dir)
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of each raw table, plus the total."""
+    return quality.table_shapes(_raw(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts, percentages and types of every raw column."""
+    return quality.null_profile(_raw(spark, data_dir))
+
+
+def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact and key duplicates per raw table."""
+    return quality.duplicate_profile(_raw(spark, data_dir))
+
+
+def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan child rows for the seven checked relations."""
+    return quality.orphan_counts(_raw(spark, data_dir))
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of item price, freight, product and seller ids."""
+    items = load_tables(spark, data_dir, ["order_items"])["order_items"]
+    return profile.describe_columns(items, ["price", "freight_value"], ["product_id", "seller_id"])
+
+
+def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-bin histograms of item price and freight."""
+    items = load_tables(spark, data_dir, ["order_items"])["order_items"]
+    return profile.histogram(items, ["price", "freight_value"], 30)
+
+
+def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of item prices on a 200-point grid."""
+    items = load_tables(spark, data_dir, ["order_items"])["order_items"]
+    return profile.density_curve(items, "price", 200)
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of item price, freight and payment value."""
+    t = load_tables(spark, data_dir, ["order_items", "order_payments"])
+    cols = {"price": F.col("price"), "freight_value": F.col("freight_value"),
+            "payment_value": F.col("payment_value")}
+    src = {"price": t["order_items"], "freight_value": t["order_items"], "payment_value": t["order_payments"]}
+    return profile.box_stats(cols, src)
+
+
+PANEL_MEASURES = ["total_orders", "total_revenue", "avg_price", "total_freight", "avg_freight",
+                  "total_payment", "avg_payment", "demand", "demand_next_month"]
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of the panel's measures."""
+    return profile.correlation_matrix(build_panel(spark, data_dir), PANEL_MEASURES)
+
+
+def review_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows per score with their share."""
+    reviews = load_tables(spark, data_dir, ["order_reviews"])["order_reviews"]
+    return profile.value_counts(reviews, "review_score", "reviews")
+
+
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen largest categories by item rows and by revenue."""
+    t = load_tables(spark, data_dir, ["order_items", "products"])
+    return profile.top_categories(t["order_items"], t["products"], 15)
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows and revenue per purchase month, all statuses."""
+    t = load_tables(spark, data_dir, ["order_items", "orders"])
+    return profile.monthly_trend(t["order_items"], t["orders"])
+
+
+def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows per calendar month, all twelve listed."""
+    t = load_tables(spark, data_dir, ["order_items", "orders"])
+    return profile.seasonality_profile(t["order_items"], t["orders"])
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price percentiles per category."""
+    t = load_tables(spark, data_dir, ["order_items", "products"])
+    return profile.approx_price_quantiles(t["order_items"], t["products"])
+
+
+def approx_category_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate per-category medians of the product measures."""
+    t = load_tables(spark, data_dir, ["products", "category_translation"])
+    repaired = cleaning.repair_product_category(t["products"], t["category_translation"])
+    return profile.approx_category_medians(repaired)
+
+
+# --- cleaning rules ---------------------------------------------------------------
+
+def ensure_default_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category table with the default category added when missing."""
+    return cleaning.ensure_default_category(load_tables(spark, data_dir, ["category_translation"])
+                                            ["category_translation"])
+
+
+def repair_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with NULL or unknown categories set to the default."""
+    t = load_tables(spark, data_dir, ["products", "category_translation"])
+    return cleaning.repair_product_category(t["products"], t["category_translation"])
+
+
+def impute_product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with missing measures filled by category and overall medians."""
+    return cleaning.impute_product_measures(repair_product_category(spark, data_dir))
+
+
+def conform_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product measures cast to integers."""
+    products = load_tables(spark, data_dir, ["products"])["products"]
+    return cleaning.conform_product_types(products)
+
+
+def dedupe_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows of the place table."""
+    return cleaning.dedupe_geolocation(load_tables(spark, data_dir, ["geolocation"])["geolocation"])
+
+
+def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised customer and seller addresses."""
+    t = load_tables(spark, data_dir, ["customers", "sellers"])
+    c = cleaning.standardize_address(t["customers"], "customer")
+    s = cleaning.standardize_address(t["sellers"], "seller")
+    return (c.select(F.lit("customer").alias("party"), F.col("customer_id").alias("party_id"),
+                     F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
+                     F.col("customer_city").alias("city"), F.col("customer_state").alias("state"))
+            .unionByName(s.select(F.lit("seller").alias("party"), F.col("seller_id").alias("party_id"),
+                                  F.col("seller_zip_code_prefix").alias("zip_code_prefix"),
+                                  F.col("seller_city").alias("city"), F.col("seller_state").alias("state"))))
+
+
+def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw order status and payment type with its clean code and rows."""
+    t = load_tables(spark, data_dir, ["orders", "order_payments"])
+
+    def listing(df: DataFrame, col: str) -> DataFrame:
+        return (df.groupBy(F.col(col).alias("raw_value")).agg(F.count("*").alias("rows"))
+                .select(F.lit(col).alias("code_kind"), "raw_value",
+                        clean_code("raw_value").alias("clean_value"), "rows"))
+
+    return listing(t["orders"], "order_status").unionByName(listing(t["order_payments"], "payment_type"))
+
+
+def drop_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of delivered orders without a delivery date."""
+    orders = load_tables(spark, data_dir, ["orders"])["orders"]
+    return cleaning.drop_invalid_orders(orders)[1]
+
+
+def backfill_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with missing approval times filled from the purchase time."""
+    orders = load_tables(spark, data_dir, ["orders"])["orders"]
+    return cleaning.backfill_approval(orders).select("order_id", "order_status", "order_approved_at")
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows lost by the removal of invalid orders, per child table.
+
+    Writes the remaining child rows under the work folder."""
+    t = load_tables(spark, data_dir, ["orders", "order_items", "order_payments", "order_reviews"])
+    removed = cleaning.drop_invalid_orders(t["orders"])[1]
+    rows = []
+    for name in ["order_items", "order_payments", "order_reviews"]:
+        kept = parquet_stage(cleaning.cascade_delete(t[name], removed), scratch_path(spark, f"cascade_{name}"))
+        before, after = t[name].count(), kept.count()
+        rows.append((name, before, before - after, after))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def latest_review_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review row per review id, the latest answered."""
+    return cleaning.latest_review_per_id(load_tables(spark, data_dir, ["order_reviews"])["order_reviews"])
+
+
+def normalize_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review titles and messages stripped, placeholders set to NULL."""
+    reviews = load_tables(spark, data_dir, ["order_reviews"])["order_reviews"]
+    return cleaning.normalize_review_text(reviews).select("review_id", "review_comment_title",
+                                                          "review_comment_message")
+
+
+# --- joins and item features -------------------------------------------------------
+
+def delivered_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of delivered orders with their category."""
+    t = load_tables(spark, data_dir, ["orders", "order_items", "products"])
+    return master.delivered_order_items(t["orders"], t["order_items"], t["products"])
+
+
+def first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its first payment."""
+    t = load_tables(spark, data_dir, ["orders", "order_payments"])
+    return master.first_payment(t["orders"], t["order_payments"])
+
+
+def one_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review per order: the greatest review id."""
+    reviews = load_tables(spark, data_dir, ["order_reviews"])["order_reviews"]
+    return master.one_review_per_order(cleaning.latest_review_per_id(reviews))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts of each order's purchase time."""
+    return master.calendar_features(load_tables(spark, data_dir, ["orders"])["orders"])
+
+
+def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days to delivery and to estimated delivery."""
+    return master.delivery_features(load_tables(spark, data_dir, ["orders"])["orders"])
+
+
+def value_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, total value and ratios to price per item."""
+    t = load_tables(spark, data_dir, ["order_items", "products", "order_payments"])
+    return master.value_features(t["order_items"], t["products"], t["order_payments"])
+
+
+def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message length and sentiment per review row."""
+    return master.review_features(load_tables(spark, data_dir, ["order_reviews"])["order_reviews"])
+
+
+def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installment, freight, delivery, weight and price segments per item."""
+    t = load_tables(spark, data_dir, ["orders", "order_items", "products", "order_payments"])
+    return master.segment_features(t["orders"], t["order_items"], t["products"], t["order_payments"])
+
+
+def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item-level master table with its derived columns."""
+    t = _raw(spark, data_dir)
+    return master.master_table(t["orders"], t["order_items"], t["products"], t["customers"], t["sellers"],
+                               t["order_payments"], t["order_reviews"], t["category_translation"])
+
+
+# --- cleaning and loading runs --------------------------------------------------------
+
+def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the nine raw tables, write them, pass the gate; rows in and out."""
+    raw = _raw(spark, data_dir)
+    result = loading.clean_dataset(raw)
+    loading.quality_gate(result.tables)
+    root = scratch_path(spark, "cleaned")
+    warehouse.write_tables(result.tables, root)
+    parquet_stage(result.audit, scratch_path(spark, "cleaning_audit"))
+    stored = warehouse.read_warehouse(spark, root)
+    return loading.rows_in_out(raw, stored)
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after each cleaning step."""
+    return loading.clean_dataset(_raw(spark, data_dir)).audit
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan and delivered-order checks on the cleaned tables; fails the run
+    when any check fails."""
+    return loading.quality_gate(loading.clean_dataset(_raw(spark, data_dir)).tables)
+
+
+def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full load of the cleaned tables into a fresh warehouse folder."""
+    return loading.initial_load(_raw(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
+def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which expected tables a monthly batch holds, with their shapes."""
+    return batch_checks.validate_batch(load_batch(spark, data_dir), mode="monthly")
+
+
+def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch items with keys not stored yet, appended to a copy of the stored items."""
+    stored_items = load_tables(spark, data_dir, ["order_items"])["order_items"]
+    batch = load_batch(spark, data_dir)
+    root = scratch_path(spark, "items_store")
+    warehouse.write_tables({"order_items": stored_items}, root, ["order_items"])
+    stored = spark.read.parquet(warehouse.table_dir(root, "order_items"))
+    new_rows = warehouse.append_new_rows(stored, batch["order_items"], ["order_id", "order_item_id"])
+    staging = scratch_path(spark, "items_new")
+    warehouse.append_to_table(spark, new_rows, root, "order_items", staging)
+    return spark.read.parquet(staging)
+
+
+def monthly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mode over a copy of the stored tables: append the batch's unseen
+    keys and rebuild the panel."""
+    root = scratch_path(spark, "warehouse")
+    warehouse.write_tables(_raw(spark, data_dir), root)
+    batch = load_batch(spark, data_dir)
+    return loading.monthly_increment(spark, root, batch, scratch_path(spark, "monthly_base"))
