@@ -8,19 +8,19 @@ it writes under the session's work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.text import clean_code
-from stockcast.operators import cleaning, master, naive, panel, profile, quality, reports
+from stockcast.operators import arima, cleaning, master, naive, panel, profile, quality, reports, selection
 from stockcast.operators.cleaning import CATEGORY
-from stockcast.plans import loading
+from stockcast.plans import forecast, loading
 from stockcast.session import scratch_path
 from stockcast.sources import batch as batch_checks
 from stockcast.sources import warehouse
-from stockcast.sources.files import parquet_stage
+from stockcast.sources.files import json_summary, parquet_stage
 from stockcast.sources.tables import load_batch, load_tables
 
 PANEL_TABLES = ["orders", "order_items", "products", "category_translation", "order_payments"]
@@ -426,3 +426,136 @@ def monthly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.write_tables(_raw(spark, data_dir), root)
     batch = load_batch(spark, data_dir)
     return loading.monthly_increment(spark, root, batch, scratch_path(spark, "monthly_base"))
+
+
+# --- ARIMA and champion selection --------------------------------------------------
+
+def _run(spark: SparkSession, data_dir: str) -> forecast.ForecastRun:
+    return forecast.ForecastRun(build_panel(spark, data_dir))
+
+
+def arima_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step ARIMA forecasts for all 18 orders, refitted every month."""
+    return _run(spark, data_dir).rolling
+
+
+def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation scores of every ARIMA order per category."""
+    return _run(spark, data_dir).search
+
+
+def best_arima_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best valid order per category with its backtest metrics."""
+    return _run(spark, data_dir).best_arima
+
+
+def arima_final_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best order refitted on each whole series, with coefficients and the
+    forecast beyond the data."""
+    return _run(spark, data_dir).final_fit
+
+
+def arima_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(1,1,1) hold-out forecasts per category."""
+    return arima.holdout_forecasts(panel.temporal_split(build_panel(spark, data_dir)))
+
+
+def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each fitted ARIMA term in the summed absolute coefficients."""
+    return arima.coefficient_importance(_run(spark, data_dir).final_fit)
+
+
+def hyperparameter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean validation metrics per category for each value of p, d and q."""
+    return selection.hyperparameter_effect(_run(spark, data_dir).search)
+
+
+def best_hyperparameter_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best value of each ARIMA hyperparameter across categories."""
+    return selection.best_hyperparameter_value(selection.hyperparameter_effect(_run(spark, data_dir).search))
+
+
+def best_trial_by_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest-MAE searched order per category."""
+    return selection.best_trial_by_mae(_run(spark, data_dir).search)
+
+
+def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best naive rule against best ARIMA order per category."""
+    return _run(spark, data_dir).champions
+
+
+def selected_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction rows of each category's chosen model."""
+    return _run(spark, data_dir).selected
+
+
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base and optimized model catalogs with one label spelling."""
+    return _run(spark, data_dir).catalog
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen models' actual and predicted totals per split and month."""
+    return reports.actual_vs_predicted(_run(spark, data_dir).selected)
+
+
+def category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen model, date range and errors per split of the category with
+    the most delivered orders."""
+    run = _run(spark, data_dir)
+    top = (run.base.groupBy(CATEGORY).agg(F.sum("demand").alias("d"))
+           .orderBy(F.col("d").desc(), CATEGORY).first())
+    return reports.category_drilldown(run.selected, top[CATEGORY] if top else "")
+
+
+def wins_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories won by each model family."""
+    return reports.wins_by_family(_run(spark, data_dir).champions)
+
+
+def base_vs_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base models' and selected models' mean metrics per split."""
+    run = _run(spark, data_dir)
+    return run.report_tables()["base_vs_selected"]
+
+
+def forecast_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole forecast run; writes every report table and returns the
+    champions."""
+    run = _run(spark, data_dir)
+    run.write_reports(scratch_path(spark, f"forecast_run_{run.run_id}"))
+    return run.champions
+
+
+def publish_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested run summary, written as JSON and read back."""
+    run = _run(spark, data_dir)
+    summary = forecast.run_summary(run.selected_metrics, run.naive_metrics, run.run_id)
+    return json_summary(summary, scratch_path(spark, "run_summary"))
+
+
+def fixed_arima_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ARIMA(1,1,1) against lag-1: mean metrics per split, logged."""
+    out = forecast.fixed_arima_experiment(build_panel(spark, data_dir))
+    forecast.log_run(spark, scratch_path(spark, "run_log"), uuid.uuid4().hex[:12],
+                     {"order": "(1,1,1)", "train_end": panel.TRAIN_END, "val_end": panel.VAL_END},
+                     out["summary"], {})
+    return out["summary"]
+
+
+def log_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-log rows of a fixed-order ARIMA experiment."""
+    out = forecast.fixed_arima_experiment(build_panel(spark, data_dir))
+    root = scratch_path(spark, "fixed_arima")
+    preds_path = f"{root}/predictions"
+    out["predictions"].write.mode("overwrite").parquet(preds_path)
+    return forecast.log_run(spark, f"{root}/run_log", uuid.uuid4().hex[:12],
+                            {"order": "(1,1,1)", "train_end": panel.TRAIN_END, "val_end": panel.VAL_END},
+                            out["summary"], {"predictions": preds_path})
+
+
+def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-category chosen models with coefficients, scores and split dates."""
+    run = _run(spark, data_dir)
+    return forecast.model_store(run, scratch_path(spark, "model_store"))
