@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.text import clean_code
-from stockcast.operators import arima, cleaning, master, naive, panel, profile, quality, reports, selection
+from stockcast.operators import (arima, cleaning, master, naive, panel, profile, quality, reports, selection,
+                                 trees)
+from stockcast.operators import features as features_ops
 from stockcast.operators.cleaning import CATEGORY
-from stockcast.plans import forecast, loading
+from stockcast.plans import boosted, forecast, loading
 from stockcast.session import scratch_path
 from stockcast.sources import batch as batch_checks
 from stockcast.sources import warehouse
@@ -559,3 +561,106 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-category chosen models with coefficients, scores and split dates."""
     run = _run(spark, data_dir)
     return forecast.model_store(run, scratch_path(spark, "model_store"))
+
+
+# --- feature table and boosted trees -------------------------------------------------
+
+def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _panel_inputs(spark, data_dir)
+    demand = panel.monthly_demand(t["orders"], t["order_items"], t["products"], t["category_translation"],
+                                  t["order_payments"])
+    return panel.feature_table(demand)
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag, rolling, calendar and category-code features per category and month."""
+    return _feature_table(spark, data_dir)
+
+
+def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-period volume, variability and lag-1 error per category."""
+    return features_ops.category_stats(_feature_table(spark, data_dir))
+
+
+def filter_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of categories with enough volume and history."""
+    ft = _feature_table(spark, data_dir)
+    return features_ops.filter_categories(ft, features_ops.category_stats(ft))
+
+
+def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features dropped for high correlation with a more important one."""
+    return features_ops.prune_correlated(_feature_table(spark, data_dir))
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """The feature table is one row per category and month; one partition
+    keeps the many small jobs of tree boosting cheap."""
+    return df.coalesce(1)
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boosted-tree model on the whole feature table; its fitted values."""
+    ft = _small(_feature_table(spark, data_dir)).cache()
+    model = trees.train_boosted_trees(ft)
+    trees.save_model(model, scratch_path(spark, "boosted_model"))
+    return model.transform(ft).select("year_month", CATEGORY, F.col("demand").cast("double").alias("actual"),
+                                      "prediction")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly walk-forward boosted-tree forecasts beside lag-1."""
+    return trees.walk_forward(_small(_feature_table(spark, data_dir)).cache())
+
+
+def model_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-category walk-forward MAPE against lag-1."""
+    return trees.model_vs_naive(walk_forward_backtest(spark, data_dir))
+
+
+def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split counts per feature of the model trained on the training months."""
+    ft = _small(_feature_table(spark, data_dir))
+    model = trees.train_boosted_trees(ft.where(F.col("year_month") <= F.lit(panel.TRAIN_END)))
+    path = trees.save_model(model, scratch_path(spark, "importance_model"))
+    return trees.split_importance(spark, model, path)
+
+
+def filter_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance shares of the features left after pruning; kept at 3% or more."""
+    ft = _small(_feature_table(spark, data_dir)).cache()
+    remaining = [r["feature"] for r in features_ops.prune_correlated(ft).where("kept").collect()]
+    model = trees.train_boosted_trees(ft.where(F.col("year_month") <= F.lit(panel.TRAIN_END)))
+    path = trees.save_model(model, scratch_path(spark, "importance_model"))
+    return features_ops.filter_by_importance(trees.split_importance(spark, model, path), remaining)
+
+
+def _selection(spark: SparkSession, data_dir: str) -> boosted.SelectionResult:
+    return boosted.select_features(_small(_feature_table(spark, data_dir)).cache(),
+                                   scratch_path(spark, "feature_selection"))
+
+
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute Shapley value per feature of the retrained model."""
+    return _selection(spark, data_dir).shap
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-selection run: each feature's fate at every step."""
+    res = _selection(spark, data_dir)
+    kept = F.col("feature").isin(res.kept_features)
+    return (res.pruned.join(res.importance.select("feature", "share_pct", F.col("kept").alias("important")),
+                            "feature", "left")
+            .join(res.shap, "feature", "left")
+            .select("feature", "position", F.col("kept").alias("uncorrelated"), "dropped_by", "share_pct",
+                    F.coalesce("important", F.lit(False)).alias("important"), kept.alias("selected"),
+                    "mean_abs_shap", F.lit(res.category_filter_applied).alias("category_filter_applied"))
+            .orderBy("position"))
+
+
+def boosted_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward boosted trees against lag-1: pooled metrics, with the
+    model, importances and run record written under the work folder."""
+    res = boosted.boosted_experiment(_small(_feature_table(spark, data_dir)).cache(),
+                                     scratch_path(spark, "boosted_run"))
+    return res.pooled
