@@ -21,9 +21,10 @@ from stockcast.operators.cleaning import CATEGORY
 from stockcast.plans import boosted, forecast, loading
 from stockcast.session import scratch_path
 from stockcast.sources import batch as batch_checks
-from stockcast.sources import warehouse
+from stockcast.sources import jdbc, schemas, warehouse
 from stockcast.sources.files import json_summary, parquet_stage
-from stockcast.sources.tables import load_batch, load_tables
+from stockcast.sources.tables import BATCH_FILES, load_batch, load_tables, table_path
+from stockcast.streaming import ingest
 
 PANEL_TABLES = ["orders", "order_items", "products", "category_translation", "order_payments"]
 
@@ -664,3 +665,42 @@ def boosted_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     res = boosted.boosted_experiment(_small(_feature_table(spark, data_dir)).cache(),
                                      scratch_path(spark, "boosted_run"))
     return res.pooled
+
+
+# --- streaming and database ------------------------------------------------------------
+
+def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the batch order files into a copy of the stored orders, then
+    restart the stream once more (it must add nothing); the final table."""
+    root = scratch_path(spark, "orders_stream")
+    table = f"{root}/orders"
+    load_tables(spark, data_dir, ["orders"])["orders"].write.mode("overwrite").parquet(table)
+    source = table_path(data_dir, BATCH_FILES["orders"]).replace(".parquet", "*.parquet")
+    for _ in range(2):
+        ingest.ingest_orders(spark, source, table, f"{root}/checkpoint")
+    return spark.read.schema(schemas.ORDERS).parquet(table)
+
+
+JDBC_URL_SETTING = "stockcast.jdbc.url"
+
+
+def _jdbc_url(spark: SparkSession) -> str:
+    """The database named by the ``stockcast.jdbc.url`` setting; in local
+    mode without it, an embedded Derby database in the work folder."""
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    if url:
+        return url
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {JDBC_URL_SETTING} to a database reachable from the cluster")
+    return f"jdbc:derby:{scratch_path(spark, 'derby')};create=true"
+
+
+def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned orders to a database table in batches and read them
+    back in parallel key ranges."""
+    orders = load_tables(spark, data_dir, ["orders"])["orders"]
+    kept, _ = cleaning.drop_invalid_orders(cleaning.normalize_codes(orders, ["order_status"]))
+    cleaned = cleaning.backfill_approval(kept)
+    url = _jdbc_url(spark)
+    jdbc.replace_table(cleaned, url, "cleaned_orders", "order_id")
+    return jdbc.read_by_key_ranges(spark, url, "cleaned_orders", "order_id", schemas.ORDERS)
