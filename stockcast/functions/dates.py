@@ -15,12 +15,13 @@ def month_start(ts: str | Column) -> Column:
 
 
 def whole_days(start: str | Column, end: str | Column) -> Column:
-    """Floor of the seconds from ``start`` to ``end`` divided by 86,400.
+    """Floor of the time from ``start`` to ``end`` in days (86,400 seconds),
+    computed from exact microseconds.
 
     Two hours across midnight give 0, an end two hours before the start -1.
     """
-    secs = F.timestamp_diff("SECOND", col_(start), col_(end))
-    return F.floor(secs / F.lit(86400))
+    micros = F.timestamp_diff("MICROSECOND", col_(start), col_(end))
+    return F.floor(micros / F.lit(86_400_000_000))
 
 
 def calendar_parts(ts: str | Column, prefix: str) -> list[Column]:
