@@ -100,5 +100,5 @@ def compare_with_sql(spark_df, data_dir, name, rel=1e-6):
     from stockcast import reference_sql
     con = duck(data_dir)
     cols = spark_df.columns
-    rows = con.execute(f"SELECT {', '.join(cols)} FROM ({reference_sql.statement(name)})").fetchall()
+    rows = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({reference_sql.statement(name)})").fetchall()
     assert_same_rows(spark_df, rows, cols, rel)
