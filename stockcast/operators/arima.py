@@ -76,18 +76,13 @@ def _rolling_batches(min_history: int):
                 idx = [i for i, s in enumerate(splits) if s == row.dataset]
                 if not idx or idx[0] + 1 < min_history:
                     continue
-                rows, ok = [], True
-                for i in idx:
-                    pred = arima_kernel.one_step(demand[: i + 1], row.p, row.d, row.q)
-                    if pred is None:
-                        ok = False
-                        break
-                    rows.append((row.category, row.dataset, row.p, row.d, row.q, months[i],
-                                 None if np.isnan(target[i]) else float(target[i]), float(pred), True))
-                if ok:
-                    out.extend(rows)
-                else:
+                preds = arima_kernel.rolling_one_step(demand[: idx[-1] + 1], idx[0], row.p, row.d, row.q)
+                if preds is None:
                     out.append((row.category, row.dataset, row.p, row.d, row.q, None, None, None, False))
+                    continue
+                for i, pred in zip(idx, preds):
+                    out.append((row.category, row.dataset, row.p, row.d, row.q, months[i],
+                                None if np.isnan(target[i]) else float(target[i]), pred, True))
             yield pd.DataFrame(out, columns=ROLLING_SCHEMA.fieldNames())
     return run
 
