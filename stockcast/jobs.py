@@ -559,9 +559,14 @@ def log_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-category chosen models with coefficients, scores and split dates."""
+    """Per-category chosen models with coefficients, scores and split dates,
+    stored beside the boosted-tree model trained on the training months."""
     run = _run(spark, data_dir)
-    return forecast.model_store(run, scratch_path(spark, "model_store"))
+    root = scratch_path(spark, "model_store")
+    ft = _small(_feature_table(spark, data_dir))
+    tree_model = trees.train_boosted_trees(ft.where(F.col("year_month") <= F.lit(panel.TRAIN_END)))
+    stored = forecast.model_store(run, f"{root}/categories", tree_model, f"{root}/boosted_trees")
+    return stored.withColumn("tree_model_path", F.lit(f"{root}/boosted_trees"))
 
 
 # --- feature table and boosted trees -------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockcast.functions import buckets
 from stockcast.functions.dates import calendar_parts, whole_days
 from stockcast.functions.text import clean_code
-from stockcast.operators.cleaning import CATEGORY, normalize_text
+from stockcast.operators.cleaning import CATEGORY, latest_review_per_id, normalize_text
 from stockcast.operators.panel import first_payments
 
 SENTIMENT_BINS = [(0, 2, "negative"), (2, 3, "neutral"), (3, 5, "positive")]
@@ -39,12 +39,13 @@ def first_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return orders.select("order_id").join(first_payments(payments), "order_id", "left")
 
 
-def one_review_per_order(reviews: DataFrame) -> DataFrame:
-    """Per order, the review with the greatest review id in byte order.
+def one_review_per_order(reviews: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Per order, the review with the greatest review id in byte order, with
+    its score, title and message (and any ``extra`` columns).
 
     A ``max_by`` aggregate, so an order with many reviews is combined
     map-side."""
-    rest = ["review_id", "review_score", "review_comment_title", "review_comment_message"]
+    rest = ["review_id", "review_score", "review_comment_title", "review_comment_message"] + list(extra or [])
     picked = reviews.groupBy("order_id").agg(F.max_by(F.struct(*rest), F.col("review_id")).alias("_r"))
     return picked.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
 
@@ -122,24 +123,28 @@ def segment_features(orders: DataFrame, items: DataFrame, products: DataFrame,
 
 def master_table(orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame,
                  sellers: DataFrame, payments: DataFrame, reviews: DataFrame,
-                 translation: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per order item with 39 joined and 21 derived columns.
+                 translation: DataFrame, dedupe_output: bool = False) -> DataFrame:
+    """One row per distinct order item with 39 joined and 21 derived columns.
 
     Inner joins of orders, items, products and customers; left joins of
     sellers, the first payment, one review per order and the English category
     name. Orders without items vanish. Text is stripped and placeholders become
-    NULL. ``dedupe`` drops exact duplicate rows; skip it when the keys are
-    known to be unique, as the all-column distinct blocks column pruning.
+    NULL.
+
+    Exact duplicate items are dropped before the joins, on the seven item
+    columns. Every other side is unique on its join key (orders, products,
+    customers, sellers and categories by their ids; payments and reviews are
+    reduced to one row per order), so the output has no duplicate rows without
+    an all-column distinct over the 60 wide columns, which would shuffle every
+    column and block pruning. ``dedupe_output`` adds that distinct for inputs
+    whose dimension keys are not unique.
     """
     o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                       "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date",
                       "order_estimated_delivery_date")
-    rev = one_review_per_order(reviews)
-    rev_dates = reviews.select("review_id", "review_creation_date", "review_answer_timestamp") \
-        .dropDuplicates(["review_id"])
-    rev = rev.join(rev_dates, "review_id", "left")
+    rev = one_review_per_order(latest_review_per_id(reviews), ["review_creation_date", "review_answer_timestamp"])
     tr = translation.dropDuplicates([CATEGORY])
-    joined = (items.join(o, "order_id")
+    joined = (items.dropDuplicates().join(o, "order_id")
               .join(products, "product_id")
               .join(customers, "customer_id")
               .join(sellers, "seller_id", "left")
@@ -159,4 +164,4 @@ def master_table(orders: DataFrame, items: DataFrame, products: DataFrame, custo
     derived = derived.select("*", *segment_columns("payment_installments", "freight_ratio", "delivery_days",
                                                    "product_weight_g", "price"))
     out = normalize_text(derived)
-    return out.dropDuplicates() if dedupe else out
+    return out.dropDuplicates() if dedupe_output else out

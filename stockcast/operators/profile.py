@@ -128,15 +128,16 @@ def box_stats(columns: dict[str, Column], sources: dict[str, DataFrame]) -> Data
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair (diagonal included), over
     rows where both are present; NULL for a constant or too-short pair. One
-    aggregation pass computes all pairs."""
-    names = [(a, b) for a in cols for b in cols]
-    wide = df.agg(*[pearson(a, b).alias(f"{i}") for i, (a, b) in enumerate(names)])
-    long = wide.unpivot([], [f"{i}" for i in range(len(names))], "_i", "correlation")
-    key = None
-    for i, (a, b) in enumerate(names):
-        pair = F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
-        key = F.when(F.col("_i") == str(i), pair) if key is None else key.when(F.col("_i") == str(i), pair)
-    return long.select(key.a.alias("col_a"), key.b.alias("col_b"), "correlation")
+    aggregation pass computes each unordered pair once; the matrix is then
+    mirrored."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    wide = df.agg(*[pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)])
+    cells = []
+    for i, (a, b) in enumerate(pairs):
+        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"c{i}").alias("correlation")))
+        if a != b:
+            cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"c{i}").alias("correlation")))
+    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
 def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:

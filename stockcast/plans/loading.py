@@ -113,10 +113,25 @@ def quality_gate(cleaned: dict[str, DataFrame]) -> DataFrame:
     return quality.enforce(quality.quality_checks(cleaned))
 
 
+def profile_raw(raw: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
+    """Write the raw-table profiles (shapes, NULLs, duplicates, orphans) as
+    report tables under ``out_dir``; rows per report."""
+    reports = {"table_shapes": quality.table_shapes(raw), "null_profile": quality.null_profile(raw),
+               "duplicate_profile": quality.duplicate_profile(raw), "orphan_counts": quality.orphan_counts(raw)}
+    spark = next(iter(raw.values())).sparkSession
+    out = {}
+    for name, df in reports.items():
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path).count()
+    return out
+
+
 def initial_load(raw: dict[str, DataFrame], target: str, force: bool = False) -> DataFrame:
-    """Full load: clean the nine raw tables, pass the gate, and replace the
-    warehouse tables (parents first). Skipped when the warehouse's orders
-    already hold rows, unless forced. Returns rows written per table."""
+    """Full load: check that all nine tables are present, profile them,
+    clean them, pass the gate, and replace the warehouse tables (parents
+    first). Skipped when the warehouse's orders already hold rows, unless
+    forced. Returns rows written per table."""
     spark = next(iter(raw.values())).sparkSession
     missing = [n for n in schemas.RAW_SCHEMAS if n not in raw]
     if missing:
@@ -124,6 +139,7 @@ def initial_load(raw: dict[str, DataFrame], target: str, force: bool = False) ->
     if warehouse.is_loaded(spark, target) and not force:
         rows = [(n, 0, True) for n in REPORT_ORDER]
     else:
+        profile_raw(raw, os.path.join(target, "_profile"))
         result = clean_dataset(raw)
         quality_gate(result.tables)
         written = warehouse.write_tables(result.tables, target)
@@ -193,3 +209,20 @@ def monthly_increment(spark: SparkSession, stored_root: str, batch: dict[str, Da
     order = {"orders": 0, "order_items": 1, "customers": 2}
     report.sort(key=lambda r: order[r[0]])
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+
+
+def run_load(spark: SparkSession, mode: str, source_dir: str, warehouse_dir: str, panel_path: str,
+             force: bool = False) -> DataFrame:
+    """Entry point of the loading flow. ``mode`` 'initial' (the default flow)
+    fully loads the raw tables of ``source_dir``; 'monthly' appends the batch
+    found in ``source_dir``. Both end by writing the monthly panel."""
+    from stockcast.sources.tables import load_batch, load_tables
+    if mode == "initial":
+        report = initial_load(load_tables(spark, source_dir), warehouse_dir, force)
+        grown = warehouse.read_warehouse(spark, warehouse_dir)
+        monthly_base(grown["orders"], grown["order_items"], grown["products"], grown["category_translation"],
+                     grown["order_payments"]).write.mode("overwrite").parquet(panel_path)
+        return report
+    if mode == "monthly":
+        return monthly_increment(spark, warehouse_dir, load_batch(spark, source_dir), panel_path)
+    raise ValueError(f"unknown load mode {mode!r}; use 'initial' or 'monthly'")
