@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.metrics import pearson
+from stockcast.operators.profile import pairwise_correlations
 from stockcast.operators.cleaning import CATEGORY
 from stockcast.operators.panel import FEATURES, TRAIN_END
 
@@ -41,15 +41,11 @@ def filter_categories(features: DataFrame, stats: DataFrame, min_mean_demand: fl
 
 
 def correlation_pairs(df: DataFrame, cols: list[str]) -> dict[tuple[str, str], float | None]:
-    """Pearson correlation of each pair of ``cols`` in one aggregation; only
-    the k x k result reaches the driver."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    if not pairs:
-        return {}
-    row = df.agg(*[pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]).first()
+    """Pearson correlation of each pair of ``cols``; only the k x k result
+    reaches the driver."""
     out = {}
-    for i, (a, b) in enumerate(pairs):
-        out[(a, b)] = out[(b, a)] = row[f"c{i}"]
+    for r in pairwise_correlations(df, cols).collect():
+        out[(r.col_a, r.col_b)] = out[(r.col_b, r.col_a)] = r.correlation
     return out
 
 

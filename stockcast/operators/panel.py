@@ -42,8 +42,10 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
 
 def first_payments(payments: DataFrame) -> DataFrame:
     """Each order's payment with sequence number 1 (copies collapse to one)."""
+    # With the sequence fixed to 1, deduplicating on order_id alone is the
+    # same and leaves the rows clustered for the join on order_id.
     return (payments.where(F.col("payment_sequential") == 1)
-            .dropDuplicates(["order_id", "payment_sequential"])
+            .dropDuplicates(["order_id"])
             .select("order_id", "payment_type", "payment_installments", "payment_value"))
 
 
@@ -52,21 +54,25 @@ def monthly_measures(orders: DataFrame, items: DataFrame, products: DataFrame,
                      default_category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Measures per (year_month, category) before gap filling.
 
-    Distinct item rows of delivered orders; the category of each item's
+    Distinct item rows of delivered orders (copies share their key); the category of each item's
     product, NULL or unknown (also a missing product) becoming the default;
     the order's first payment repeated on each of its items (so payment totals
     count a multi-item order's payment once per item, as the source does).
     """
-    item_cols = items.columns
-    joined = (items.join(delivered_orders(orders), on="order_id", how="inner")
-              .dropDuplicates(item_cols)
-              .join(first_payments(payments).select("order_id", "payment_value"),
-                    on="order_id", how="left"))
+    # The category is attached first, so the order-level joins, the key
+    # deduplication and the per-order aggregation all run on one partitioning
+    # by order_id: two full shuffles of item rows in all (by product, then by
+    # order). Rows equal in (order_id, order_item_id) are copies, so
+    # deduplicating on the key is exact and lets the scan skip unused columns.
     cats = repair_category_column(products.select("product_id", CATEGORY), translation,
                                   CATEGORY, default_category)
-    with_cat = (joined.join(cats, on="product_id", how="left")
+    with_cat = (items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
+                .join(cats, on="product_id", how="left")
                 .withColumn(CATEGORY, F.coalesce(F.col(CATEGORY), F.lit(default_category))))
-    per_order = (with_cat.where(F.col("year_month").isNotNull())
+    joined = (with_cat.join(delivered_orders(orders), on="order_id", how="inner")
+              .dropDuplicates(["order_id", "order_item_id"])
+              .join(first_payments(payments).select("order_id", "payment_value"), on="order_id", how="left"))
+    per_order = (joined.where(F.col("year_month").isNotNull())
                  .groupBy("order_id", "year_month", CATEGORY)
                  .agg(F.sum("price").alias("sp"), F.count("price").alias("np"),
                       F.sum("freight_value").alias("sf"), F.count("freight_value").alias("nf"),
@@ -91,25 +97,29 @@ def fill_missing_months(monthly: DataFrame, cat: str = CATEGORY,
     """Every category gets every month from the overall first to last month;
     absent cells are 0 in every measure.
 
-    Each category's months are generated with ``explode(sequence(..))``
-    between the global bounds, so the grid needs no cross join. The bounds
-    come from a window over the per-category bounds, one row per category,
-    which reuses the aggregated cells instead of rescanning the facts.
+    One pass over the cells: they are grouped per category into a month ->
+    measures map (a category has at most one cell per month, so the map is
+    bounded by the time span), the global month range comes from a window over
+    the one-row-per-category table, and each category's months are generated
+    with ``explode(sequence(..))`` and looked up in its map. There is no cross
+    join and no second scan of the facts behind the cells.
     """
     measures = measures or [c for c in monthly.columns if c not in ("year_month", cat)]
+    per_cat = (monthly.groupBy(cat)
+               .agg(F.map_from_entries(F.collect_list(F.struct("year_month", F.struct(*measures)))).alias("_cells"),
+                    F.min("year_month").alias("_lo"), F.max("year_month").alias("_hi")))
     everything = Window.partitionBy()
-    bounds = (monthly.groupBy(cat).agg(F.min("year_month").alias("_lo"), F.max("year_month").alias("_hi"))
-              .select(cat, F.min("_lo").over(everything).alias("_lo"),
-                      F.max("_hi").over(everything).alias("_hi")))
-    grid = bounds.select(cat, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("year_month"))
-    present = monthly.withColumn("_present", F.lit(True))
-    filled = grid.join(present, on=["year_month", cat], how="left")
+    bounded = per_cat.select(cat, "_cells", F.min("_lo").over(everything).alias("_lo"),
+                             F.max("_hi").over(everything).alias("_hi"))
+    months = F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))
+    filled = F.transform(months, lambda m: F.struct(m.alias("year_month"), F.element_at("_cells", m).alias("_m")))
+    cell = bounded.select(cat, F.explode(filled).alias("_c")).select("_c.year_month", cat, "_c._m")
 
     def zero_if_absent(m: str) -> Column:
         zero = F.lit(0).cast(monthly.schema[m].dataType)
-        return F.when(F.col("_present").isNull(), zero).otherwise(F.col(m)).alias(m)
+        return F.when(F.col("_m").isNull(), zero).otherwise(F.col(f"_m.{m}")).alias(m)
 
-    return filled.select("year_month", cat, *[zero_if_absent(m) for m in measures])
+    return cell.select("year_month", cat, *[zero_if_absent(m) for m in measures])
 
 
 def next_month_target(monthly: DataFrame, cat: str = CATEGORY) -> DataFrame:

@@ -125,19 +125,39 @@ def box_stats(columns: dict[str, Column], sources: dict[str, DataFrame]) -> Data
                     "lower_whisker", "upper_whisker", F.col("outliers").cast("bigint"))
 
 
+def pairwise_correlations(df: DataFrame, cols: list[str], mirrored: bool = False) -> DataFrame:
+    """Pearson correlation of each unordered pair of ``cols`` (diagonal
+    included), over rows where both are present; with ``mirrored`` every
+    ordered pair.
+
+    Each row emits one (pair, x, y) record per column pair - a fan-out fixed
+    by the number of columns - and a single four-function aggregation per pair
+    runs with map-side partial aggregation. This keeps the aggregation narrow
+    (one wide aggregate over all pairs is slow to compile and run).
+    """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    records = F.array(*[F.struct(F.lit(i).alias("k"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y")) for i, (a, b) in enumerate(pairs)])
+    scored = (df.select(F.explode(records).alias("r")).select("r.*")
+              .groupBy("k").agg(pearson("x", "y").alias("correlation")))
+    first = F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("k") + 1)
+    second = F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("k") + 1)
+    named = scored.select(first.alias("col_a"), second.alias("col_b"), "correlation")
+    if not mirrored:
+        return named
+    both = F.when(F.col("col_a") == F.col("col_b"),
+                  F.array(F.struct("col_a", "col_b", "correlation")))
+    both = both.otherwise(F.array(F.struct("col_a", "col_b", "correlation"),
+                                  F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"),
+                                           "correlation")))
+    return named.select(F.explode(both).alias("c")).select("c.*")
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair (diagonal included), over
-    rows where both are present; NULL for a constant or too-short pair. One
-    aggregation pass computes each unordered pair once; the matrix is then
-    mirrored."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    wide = df.agg(*[pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)])
-    cells = []
-    for i, (a, b) in enumerate(pairs):
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"c{i}").alias("correlation")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"c{i}").alias("correlation")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    rows where both are present; NULL for a constant or too-short pair. Each
+    unordered pair is computed once and mirrored."""
+    return pairwise_correlations(df, cols, mirrored=True)
 
 
 def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
