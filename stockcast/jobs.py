@@ -379,12 +379,12 @@ def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the nine raw tables, write them, pass the gate; rows in and out."""
     raw = _raw(spark, data_dir)
-    result = loading.clean_dataset(raw)
-    loading.quality_gate(result.tables)
+    result = loading.clean_dataset(raw, observe=True)
     root = scratch_path(spark, "cleaned")
     warehouse.write_tables(result.tables, root)
-    parquet_stage(result.audit, scratch_path(spark, "cleaning_audit"))
     stored = warehouse.read_warehouse(spark, root)
+    loading.quality_gate(stored)
+    result.observed_audit(spark).write.mode("overwrite").parquet(f"{root}/_cleaning_audit")
     return loading.rows_in_out(raw, stored)
 
 
@@ -426,7 +426,8 @@ def monthly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mode over a copy of the stored tables: append the batch's unseen
     keys and rebuild the panel."""
     root = scratch_path(spark, "warehouse")
-    warehouse.write_tables(_raw(spark, data_dir), root)
+    needed = ["customers", "orders", "order_items", "order_payments", "products", "category_translation"]
+    warehouse.write_tables(load_tables(spark, data_dir, needed), root)
     batch = load_batch(spark, data_dir)
     return loading.monthly_increment(spark, root, batch, scratch_path(spark, "monthly_base"))
 

@@ -8,7 +8,7 @@ of collecting id lists on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,8 +76,7 @@ def impute_product_measures(products: DataFrame, measures: list[str] | None = No
     Runs after :func:`repair_product_category`. The median of an even number of
     values is the mean of the two middle ones. Count columns become whole
     numbers (medians rounded half-to-even); size columns keep the median as it
-    is. The overall medians are scalar subqueries, so no cross join is needed.
-    Exact medians buffer a category's values; see
+    is. Exact medians buffer a category's values; see
     :func:`stockcast.operators.profile.approx_category_medians` for the
     bounded-memory variant.
     """
@@ -85,15 +84,25 @@ def impute_product_measures(products: DataFrame, measures: list[str] | None = No
     counts = set(PRODUCT_COUNTS if counts is None else counts)
     clean = products.select(*[_nan_to_null(c).alias(c) if c in measures else F.col(c)
                               for c in products.columns])
-    per_cat = clean.groupBy(CATEGORY).agg(*[F.median(c).alias(f"_med_{c}") for c in measures])
-    overall = {c: clean.select(F.median(c)).scalar() for c in measures}
+    # One aggregation gives both levels: the rollup's grand-total row holds the
+    # overall medians, which a window over the small result (one row per
+    # category) attaches to every category row before the single join back.
+    meds = (clean.rollup(CATEGORY)
+            .agg(F.grouping(CATEGORY).alias("_total"), *[F.median(c).alias(f"_med_{c}") for c in measures]))
+    everything = Window.partitionBy()
+    levels = meds.select(
+        CATEGORY, "_total",
+        *[F.col(f"_med_{c}") for c in measures],
+        *[F.max(F.when(F.col("_total") == 1, F.col(f"_med_{c}"))).over(everything).alias(f"_all_{c}")
+          for c in measures])
+    per_cat = levels.where(F.col("_total") == 0).drop("_total")
     joined = clean.join(per_cat, on=CATEGORY, how="left")
     out = []
     for c in products.columns:
         if c not in measures:
             out.append(F.col(c))
             continue
-        cat_med, all_med = F.col(f"_med_{c}"), overall[c]
+        cat_med, all_med = F.col(f"_med_{c}"), F.col(f"_all_{c}")
         if c in counts:
             cat_med, all_med = F.bround(cat_med, 0), F.bround(all_med, 0)
         fallback = F.when(all_med.isNull() | (all_med == 0), F.lit(0.0)).otherwise(all_med)

@@ -11,7 +11,7 @@ import os
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.operators import cleaning, quality
@@ -29,6 +29,23 @@ class CleanResult:
     tables: dict[str, DataFrame]
     audit: DataFrame
     removed_orders: DataFrame
+    observed: list | None = None
+
+    def observed_audit(self, spark: SparkSession) -> DataFrame:
+        """The audit from row counts observed while the cleaned tables were
+        written (no extra pass over the data). Call after the writes."""
+        rows = []
+        for table, step, before, after in self.observed:
+            b, a = before.get["n"], after.get["n"]
+            pct = 0.0 if b == 0 else round_half_even(100.0 * (b - a) / b, 3)
+            rows.append((table, step, b, a, b - a, pct))
+        return spark.createDataFrame(
+            rows, "table_name string, step string, rows_before bigint, rows_after bigint, delta bigint, pct double")
+
+
+def round_half_even(x: float, digits: int) -> float:
+    from decimal import ROUND_HALF_EVEN, Decimal
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_EVEN))
 
 
 def _count(df: DataFrame, table: str, step: str, kind: str) -> DataFrame:
@@ -36,49 +53,75 @@ def _count(df: DataFrame, table: str, step: str, kind: str) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit(step).alias("step"), F.lit(kind).alias("kind"), "n")
 
 
-def clean_dataset(raw: dict[str, DataFrame]) -> CleanResult:
+def clean_dataset(raw: dict[str, DataFrame], observe: bool = False) -> CleanResult:
     """Apply the ten cleaning rules in order and audit each step.
 
     The audit counts rows entering and leaving each step, from the raw input,
-    so rows removed by a cascade show up in the step that removed them.
+    so rows removed by a cascade show up in the step that removed them. As a
+    lazy table it recounts every step; with ``observe`` each step's input and
+    output also carry a row-count observation that is filled while the
+    cleaned tables are written, so :meth:`CleanResult.observed_audit` needs
+    no pass of its own.
     """
-    t = dict(raw)
+    observed: list = []
+    seen: dict[int, tuple] = {}
+
+    def watch(df: DataFrame) -> tuple[DataFrame, object]:
+        if not observe:
+            return df, None
+        key = id(df)
+        if key not in seen:
+            obs = Observation()
+            seen[key] = (df.observe(obs, F.count(F.lit(1)).alias("n")), obs)
+        return seen[key]
+
+    t = {}
+    r = {n: watch(df) for n, df in raw.items()}
+    raw_w = {n: pair[0] for n, pair in r.items()}
     steps: list[tuple[str, str, DataFrame, DataFrame]] = []
 
     def step(table: str, name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+        after_w, obs_after = watch(after)
         steps.append((table, name, before, after))
-        return after
+        if observe:
+            observed.append((table, name, _obs_of(before), obs_after))
+        return after_w
+
+    def _obs_of(df: DataFrame):
+        for d, o in seen.values():
+            if d is df:
+                return o
+        return None
 
     t["category_translation"] = step("category_translation", "ensure_default_category",
-                                     raw["category_translation"],
-                                     cleaning.ensure_default_category(raw["category_translation"]))
-    repaired = step("products", "repair_product_category", raw["products"],
-                    cleaning.repair_product_category(raw["products"], raw["category_translation"]))
+                                     raw_w["category_translation"],
+                                     cleaning.ensure_default_category(raw_w["category_translation"]))
+    repaired = step("products", "repair_product_category", raw_w["products"],
+                    cleaning.repair_product_category(raw_w["products"], raw_w["category_translation"]))
     t["products"] = step("products", "impute_product_measures", repaired,
                          cleaning.impute_product_measures(repaired))
-    t["geolocation"] = step("geolocation", "dedupe_geolocation", raw["geolocation"],
-                            cleaning.dedupe_geolocation(raw["geolocation"]))
-    t["customers"] = step("customers", "standardize_addresses", raw["customers"],
-                          cleaning.standardize_address(raw["customers"], "customer"))
-    t["sellers"] = step("sellers", "standardize_addresses", raw["sellers"],
-                        cleaning.standardize_address(raw["sellers"], "seller"))
-    orders = step("orders", "normalize_codes", raw["orders"],
-                  cleaning.normalize_codes(raw["orders"], ["order_status"]))
-    payments = step("order_payments", "normalize_codes", raw["order_payments"],
-                    cleaning.normalize_codes(raw["order_payments"], ["payment_type"]))
+    t["geolocation"] = step("geolocation", "dedupe_geolocation", raw_w["geolocation"],
+                            cleaning.dedupe_geolocation(raw_w["geolocation"]))
+    t["customers"] = step("customers", "standardize_addresses", raw_w["customers"],
+                          cleaning.standardize_address(raw_w["customers"], "customer"))
+    t["sellers"] = step("sellers", "standardize_addresses", raw_w["sellers"],
+                        cleaning.standardize_address(raw_w["sellers"], "seller"))
+    orders = step("orders", "normalize_codes", raw_w["orders"],
+                  cleaning.normalize_codes(raw_w["orders"], ["order_status"]))
+    payments = step("order_payments", "normalize_codes", raw_w["order_payments"],
+                    cleaning.normalize_codes(raw_w["order_payments"], ["payment_type"]))
     kept, removed = cleaning.drop_invalid_orders(orders)
     kept = step("orders", "drop_invalid_orders", orders, kept)
     t["orders"] = step("orders", "backfill_approval", kept, cleaning.backfill_approval(kept))
-    t["order_items"] = step("order_items", "cascade_delete", raw["order_items"],
-                            cleaning.cascade_delete(raw["order_items"], removed))
+    t["order_items"] = step("order_items", "cascade_delete", raw_w["order_items"],
+                            cleaning.cascade_delete(raw_w["order_items"], removed))
     t["order_payments"] = step("order_payments", "cascade_delete", payments,
                                cleaning.cascade_delete(payments, removed))
-    reviews = step("order_reviews", "cascade_delete", raw["order_reviews"],
-                   cleaning.cascade_delete(raw["order_reviews"], removed))
+    reviews = step("order_reviews", "cascade_delete", raw_w["order_reviews"],
+                   cleaning.cascade_delete(raw_w["order_reviews"], removed))
     t["order_reviews"] = step("order_reviews", "latest_review_per_id", reviews,
                               cleaning.latest_review_per_id(reviews))
-    audit = _audit(steps)
-    return CleanResult(t, audit, removed)
+    return CleanResult(t, _audit(steps), removed, observed if observe else None)
 
 
 def _audit(steps: list[tuple[str, str, DataFrame, DataFrame]]) -> DataFrame:
