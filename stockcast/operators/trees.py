@@ -193,13 +193,16 @@ def load_trees(spark: SparkSession, model: PipelineModel,
 
 
 def shap_values(features: DataFrame, trees: list[treeshap.Tree], weights: np.ndarray,
-                feature_cols: list[str] | None = None) -> DataFrame:
-    """Per row: each feature's Shapley attribution, the expected value and the
-    model output (their sum). Rows are spread over tasks with the trees."""
+                feature_cols: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Per row: the ``keep`` columns, each feature's Shapley attribution, the
+    expected value and the model output (their sum). Rows are spread over
+    tasks with the trees."""
     cols = list(feature_cols or FEATURES)
+    keep = list(keep or [])
     k = len(cols)
     base = float(sum(w * t.expected() for t, w in zip(trees, weights)))
-    schema = T.StructType([T.StructField(f"shap_{c}", T.DoubleType()) for c in cols]
+    schema = T.StructType([features.schema[c] for c in keep]
+                          + [T.StructField(f"shap_{c}", T.DoubleType()) for c in cols]
                           + [T.StructField("expected_value", T.DoubleType()),
                              T.StructField("model_output", T.DoubleType())])
 
@@ -211,12 +214,16 @@ def shap_values(features: DataFrame, trees: list[treeshap.Tree], weights: np.nda
             for r in range(len(x)):
                 out[r] = treeshap.ensemble_shap(trees, weights, x[r], k)
                 pred[r] = sum(w * t.predict(x[r]) for t, w in zip(trees, weights))
-            frame = pd.DataFrame(out, columns=[f"shap_{c}" for c in cols])
+            frame = pdf[keep].reset_index(drop=True)
+            for j, c in enumerate(cols):
+                frame[f"shap_{c}"] = out[:, j]
             frame["expected_value"] = base
             frame["model_output"] = pred
             yield frame
 
-    data = features.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    # Attribution is CPU-bound per row; spread the rows over all task slots.
+    n = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = features.select(*keep, *[F.col(c).cast("double").alias(c) for c in cols if c not in keep]).repartition(n)
     return data.mapInPandas(run, schema)
 
 

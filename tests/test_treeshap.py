@@ -42,18 +42,19 @@ def test_repeated_feature_on_path():
 
 def test_fitted_ensemble_is_additive(spark):
     rng = np.random.default_rng(3)
-    rows = [(float(a), float(b), float(2 * a - b + rng.normal(scale=0.1))) for a, b in rng.uniform(0, 5, (120, 2))]
-    df = spark.createDataFrame(rows, "x1 double, x2 double, demand double")
+    rows = [(i, float(a), float(b), float(2 * a - b + rng.normal(scale=0.1)))
+            for i, (a, b) in enumerate(rng.uniform(0, 5, (120, 2)))]
+    df = spark.createDataFrame(rows, "id long, x1 double, x2 double, demand double")
     params = trees.TreeParams(max_iter=5)
     model = trees.train_boosted_trees(df, ["x1", "x2"], params)
     path = os.path.join(tempfile.mkdtemp(prefix="stockcast-gbt-"), "model")
     trees.save_model(model, path)
     forest, weights = trees.load_trees(spark, model, path)
-    values = trees.shap_values(df, forest, weights, ["x1", "x2"]).toPandas()
+    values = trees.shap_values(df, forest, weights, ["x1", "x2"], keep=["id"]).toPandas().sort_values("id")
     total = values["shap_x1"] + values["shap_x2"] + values["expected_value"]
     assert np.allclose(total, values["model_output"])
-    spark_pred = model.transform(df).select("prediction").toPandas()["prediction"].to_numpy()
-    assert np.allclose(values["model_output"].to_numpy(), spark_pred)
+    spark_pred = model.transform(df).select("id", "prediction").toPandas().sort_values("id")["prediction"]
+    assert np.allclose(values["model_output"].to_numpy(), spark_pred.to_numpy())
     imp = trees.split_importance(spark, model, path, ["x1", "x2"]).collect()
     assert sum(r.importance for r in imp) > 0
     assert df.where(F.col("x1").isNull()).count() == 0
