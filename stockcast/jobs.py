@@ -513,6 +513,11 @@ def category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_drilldown(run.selected, top[CATEGORY] if top else "")
 
 
+def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's chosen-model forecast for the month after the data."""
+    return _run(spark, data_dir).next_month_forecast()
+
+
 def wins_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories won by each model family."""
     return reports.wins_by_family(_run(spark, data_dir).champions)

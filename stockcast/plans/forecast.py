@@ -89,6 +89,11 @@ class ForecastRun:
     def final_fit(self) -> DataFrame:
         return arima.final_fit(self.split_panel, self.best_arima)
 
+    def next_month_forecast(self) -> DataFrame:
+        """Each category's forecast for the first month beyond the data, made
+        by its chosen model from the whole known series."""
+        return next_month_forecast(self.base, self.champions, self.final_fit)
+
     def report_tables(self) -> dict[str, DataFrame]:
         """Every report of the run, by name."""
         effect = selection.hyperparameter_effect(self.search)
@@ -125,6 +130,39 @@ class ForecastRun:
         return spark.createDataFrame(rows, "table_name string, path string, rows bigint")
 
 
+def known_series(base: DataFrame, cat: str = CATEGORY) -> DataFrame:
+    """Every known (month, demand) of each category: the panel's months plus
+    the month after the last one, whose demand is the last row's target."""
+    last = base.groupBy(cat).agg(F.max_by(F.struct("year_month", "demand_next_month"), "year_month").alias("_l"))
+    extra = last.select(F.add_months(F.col("_l.year_month"), 1).alias("year_month"), cat,
+                        F.col("_l.demand_next_month").cast("long").alias("demand"))
+    return base.select("year_month", cat, F.col("demand").cast("long")).unionByName(extra)
+
+
+def next_month_forecast(base: DataFrame, champions: DataFrame, final: DataFrame,
+                        cat: str = CATEGORY) -> DataFrame:
+    """The chosen model's forecast for the month after the last known one.
+
+    A naive winner applies its rule at the last known month; an ARIMA winner
+    uses its order refitted on the whole known series."""
+    series = known_series(base, cat)
+    rules = naive.rule_columns(cat)
+    wide = series.select("year_month", cat, *[rules[r].alias(r) for r in naive.RULES])
+    last = (wide.groupBy(F.col(cat).alias("category"))
+            .agg(F.max_by(F.struct(*naive.RULES), "year_month").alias("r"), F.max("year_month").alias("m")))
+    rule_fc = last.select("category", F.add_months("m", 1).alias("forecast_month"),
+                          F.explode(F.map_from_arrays(F.array(*[F.lit(r) for r in naive.RULES]),
+                                                      F.array(*[F.col(f"r.{r}") for r in naive.RULES])))
+                          .alias("model", "forecast"))
+    win = champions.where(F.col("selected")).select("category", "model_family", "model")
+    naive_part = win.where(F.col("model_family") == "naive").join(rule_fc, ["category", "model"])
+    arima_part = (win.where(F.col("model_family") == "arima")
+                  .join(final.select("category", F.col("order").alias("model"), "forecast_month", "forecast"),
+                        ["category", "model"]))
+    return naive_part.unionByName(arima_part).select("category", "model_family", "model", "forecast_month",
+                                                     "forecast")
+
+
 # --- run summary -------------------------------------------------------------------
 
 def run_summary(selected_metrics: DataFrame, naive_metrics: DataFrame, run_id: str,
