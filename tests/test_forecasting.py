@@ -152,10 +152,10 @@ def test_next_month_forecast_uses_the_whole_known_series(spark, golden):
         [("beleza_saude", "naive", "lag_1", True), ("cama_mesa_banho", "naive", "ma_2", True),
          ("cama_mesa_banho", "arima", "ARIMA(0,1,0)", False), ("esporte_lazer", "arima", "ARIMA(0,1,0)", True)],
         "category string, model_family string, model string, selected boolean")
-    final = spark.createDataFrame([("esporte_lazer", "ARIMA(0,1,0)", dt.date(2018, 8, 1), 429.0)],
+    final = spark.createDataFrame([("esporte_lazer", "ARIMA(0,1,0)", dt.date(2018, 9, 1), 429.0)],
                                   "category string, order string, forecast_month date, forecast double")
     got = {r.category: r for r in next_month_forecast(golden, champions, final).collect()}
-    assert got["beleza_saude"].forecast == 762.0 and got["beleza_saude"].forecast_month == dt.date(2018, 8, 1)
+    assert got["beleza_saude"].forecast == 762.0 and got["beleza_saude"].forecast_month == dt.date(2018, 9, 1)
     assert got["cama_mesa_banho"].forecast == pytest.approx((507 + 550) / 2)
     assert got["esporte_lazer"].model == "ARIMA(0,1,0)" and got["esporte_lazer"].forecast == 429.0
     assert len(got) == 3
