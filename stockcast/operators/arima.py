@@ -67,16 +67,40 @@ def _unpack_series(series) -> tuple[list, np.ndarray, np.ndarray, list]:
     return months, demand, target, splits
 
 
-def _rolling_batches(min_history: int):
+ALIGNMENTS = ("contiguous", "reference")
+
+
+def _histories(demand: np.ndarray, target: np.ndarray, idx: list[int], alignment: str) -> list[np.ndarray]:
+    """The history each test row is forecast from.
+
+    ``contiguous``: every month up to and including the row. ``reference``
+    reproduces an older scheme that starts from the months before the split
+    and then appends each row's target, so the split's first month never
+    enters the history.
+    """
+    if alignment == "contiguous":
+        return [demand[: i + 1] for i in idx]
+    base = list(demand[: idx[0]])
+    out = []
+    for i in idx:
+        out.append(np.asarray(base, float))
+        base.append(target[i])
+    return out
+
+
+def _rolling_batches(min_history: int, alignment: str = "contiguous", log: bool = False):
     def run(batches):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
                 months, demand, target, splits = _unpack_series(row.series)
                 idx = [i for i, s in enumerate(splits) if s == row.dataset]
-                if not idx or idx[0] + 1 < min_history:
+                if not idx:
+                    continue
+                histories = _histories(demand, target, idx, alignment)
+                if len(histories[0]) < min_history:
                     continue
-                preds = arima_kernel.rolling_one_step(demand[: idx[-1] + 1], idx[0], row.p, row.d, row.q)
+                preds = arima_kernel.forecasts_over(histories, row.p, row.d, row.q, log)
                 if preds is None:
                     out.append((row.category, row.dataset, row.p, row.d, row.q, None, None, None, False))
                     continue
@@ -98,18 +122,22 @@ def _tasks(split_panel: DataFrame, orders, splits, cat: str) -> DataFrame:
 
 
 def rolling_forecasts_raw(split_panel: DataFrame, orders=None, min_history: int = 8,
-                          cat: str = CATEGORY) -> DataFrame:
+                          cat: str = CATEGORY, alignment: str = "contiguous", log: bool = False) -> DataFrame:
     """One-step forecasts refitted after each month, for every (category,
-    split, order). A failed fit voids its whole (category, split, order) and
-    leaves one marker row with ``fit_ok`` false."""
+    split, order). A split whose first history is shorter than
+    ``min_history`` gets no rows; a failed fit voids its whole (category,
+    split, order) and leaves one marker row with ``fit_ok`` false. See
+    :func:`_histories` for ``alignment``; ``log`` fits ``log1p`` demand."""
+    if alignment not in ALIGNMENTS:
+        raise ValueError(f"alignment must be one of {ALIGNMENTS}")
     tasks = _tasks(split_panel, orders or ORDER_GRID, TEST_SPLITS, cat)
-    return tasks.mapInPandas(_rolling_batches(min_history), ROLLING_SCHEMA)
+    return tasks.mapInPandas(_rolling_batches(min_history, alignment, log), ROLLING_SCHEMA)
 
 
 def rolling_forecasts(split_panel: DataFrame, orders=None, min_history: int = 8,
-                      cat: str = CATEGORY) -> DataFrame:
+                      cat: str = CATEGORY, alignment: str = "contiguous", log: bool = False) -> DataFrame:
     """The forecast rows of :func:`rolling_forecasts_raw` (voided fits dropped)."""
-    raw = rolling_forecasts_raw(split_panel, orders, min_history, cat)
+    raw = rolling_forecasts_raw(split_panel, orders, min_history, cat, alignment, log)
     return raw.where(F.col("fit_ok")).drop("fit_ok")
 
 
@@ -158,32 +186,33 @@ def _months_between(a: dt.date, b: dt.date) -> int:
     return (a.year - b.year) * 12 + (a.month - b.month)
 
 
-def _holdout_batches(order, min_train: int):
+def _holdout_batches(order, min_train: int, alignment: str = "contiguous"):
     p, d, q = order
     label = f"ARIMA({p},{d},{q})"
+    # Row m is forecast at horizon (m + 1) - last; the older scheme used the
+    # horizon m - last while still scoring against month m + 1.
+    shift = 0 if alignment == "contiguous" else -1
 
     def run(batches):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
                 months, demand, target, splits = _unpack_series(row.series)
-                train = [i for i, s in enumerate(splits) if s == "train"]
-                if len(train) < min_train:
-                    continue
                 history = [i for i, s in enumerate(splits) if s == "train"]
+                if len(history) < min_train:
+                    continue
                 for split in TEST_SPLITS:
                     test = [i for i, s in enumerate(splits) if s == split]
-                    if not test or not history:
-                        history += test
+                    if not test:
                         continue
                     model = arima_kernel.fit(demand[history], p, d, q)
                     last = months[history[-1]]
                     if model is not None:
-                        steps = max(_months_between(months[i], last) + 1 for i in test)
-                        fc = arima_kernel.forecast(model, steps)
+                        steps = [_months_between(months[i], last) + shift for i in test]
+                        fc = arima_kernel.forecast(model, max(steps) + 1)
                         if np.all(np.isfinite(fc)):
-                            for i in test:
-                                v = max(float(fc[_months_between(months[i], last)]), 0.0)
+                            for i, h in zip(test, steps):
+                                v = max(float(fc[h]), 0.0)
                                 out.append((months[i], split, "arima", label, row.category,
                                             None if np.isnan(target[i]) else float(target[i]), v))
                     history += test
@@ -192,13 +221,16 @@ def _holdout_batches(order, min_train: int):
 
 
 def holdout_forecasts(split_panel: DataFrame, order=(1, 1, 1), min_train: int = 6,
-                      cat: str = CATEGORY) -> DataFrame:
+                      cat: str = CATEGORY, alignment: str = "contiguous") -> DataFrame:
     """Fit once on train and forecast every validation month ahead (a
     multi-step forecast); refit on train + validation for the backtest.
     Row m predicts month m + 1; negative forecasts become 0."""
+    if alignment not in ALIGNMENTS:
+        raise ValueError(f"alignment must be one of {ALIGNMENTS}")
     series = series_table(split_panel, cat)
     n = int(split_panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return series.repartition(n, "category").mapInPandas(_holdout_batches(tuple(order), min_train), HOLDOUT_SCHEMA)
+    return (series.repartition(n, "category")
+            .mapInPandas(_holdout_batches(tuple(order), min_train, alignment), HOLDOUT_SCHEMA))
 
 
 FINAL_SCHEMA = T.StructType([

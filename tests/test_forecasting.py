@@ -159,3 +159,17 @@ def test_next_month_forecast_uses_the_whole_known_series(spark, golden):
     assert got["cama_mesa_banho"].forecast == pytest.approx((507 + 550) / 2)
     assert got["esporte_lazer"].model == "ARIMA(0,1,0)" and got["esporte_lazer"].forecast == 429.0
     assert len(got) == 3
+
+
+def test_reference_alignment_reproduces_published_search_scores(spark, golden):
+    split = golden.withColumn(
+        "dataset", F.when(F.col("year_month") <= "2017-12-01", "train")
+        .when(F.col("year_month") <= "2018-05-01", "validation").otherwise("backtest"))
+    raw = arima.rolling_forecasts_raw(split, [(0, 1, 0), (1, 1, 0), (1, 0, 0)], alignment="reference")
+    scores = {(r.category, r.p, r.d, r.q): r.mae
+              for r in arima.order_search(raw).collect()}
+    assert scores[("esporte_lazer", 0, 1, 0)] == pytest.approx(95.4)
+    assert scores[("beleza_saude", 1, 1, 0)] == pytest.approx(89.459827, abs=1e-5)
+    assert scores[("cama_mesa_banho", 1, 1, 0)] == pytest.approx(59.217209, abs=1e-5)
+    assert scores[("esporte_lazer", 1, 1, 0)] == pytest.approx(107.193255, abs=1e-5)
+    assert scores[("beleza_saude", 1, 0, 0)] == pytest.approx(64.877, abs=1e-3)
