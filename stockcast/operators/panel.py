@@ -217,9 +217,16 @@ def month_features(df: DataFrame, base_year: int = 2017) -> DataFrame:
 
 
 def feature_table(demand: DataFrame, start: dt.date = dt.date(2017, 2, 1),
-                  base_year: int = 2017, cat: str = CATEGORY) -> DataFrame:
-    """Lag, rolling, calendar and category-code features of unfilled monthly
-    demand; rows from ``start`` with all twelve features present."""
+                  base_year: int = 2017, cat: str = CATEGORY, fill_gaps: bool = False) -> DataFrame:
+    """Lag, rolling, calendar and category-code features of monthly demand;
+    rows from ``start`` with all twelve features present.
+
+    By default months without orders have no row, so a lag counts rows, not
+    months; ``fill_gaps`` first gives every category every month (demand 0),
+    so lags count months.
+    """
+    if fill_gaps:
+        demand = fill_missing_months(demand.select("year_month", cat, "demand"), cat, ["demand"])
     enc = encode_category(demand, cat)
     feats = month_features(rolling_features(lag_features(enc, cat=cat), cat=cat), base_year)
     out = feats.where(F.col("year_month") >= F.lit(start)).dropna(subset=FEATURES)

@@ -9,36 +9,49 @@ from pyspark.sql import types as T
 
 from stockcast.sources import schemas
 
+# Export times are whole seconds; written times keep their microseconds, and
+# the reader accepts both.
+READ_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+WRITE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-def read_csv_dataset(spark: SparkSession, data_dir: str,
-                     files: dict[str, str] | None = None) -> dict[str, DataFrame]:
+
+def read_csv_dataset(spark: SparkSession, data_dir: str, files: dict[str, str] | None = None,
+                     null_value: str = "") -> dict[str, DataFrame]:
     """Read the headed CSV export, one file or folder per table, with the
     declared schemas. Reviews may hold line breaks inside quoted text, so only
-    that table is read in multi-line mode (which stops file splitting)."""
+    that table is read in multi-line mode (which stops file splitting).
+
+    Exports write NULL as an empty field; tables written with another
+    ``null_value`` (for an exact round trip of empty text) pass it here."""
     files = files or {n: n for n in schemas.RAW_SCHEMAS}
     out = {}
     for name, stem in files.items():
         path = os.path.join(data_dir, f"{stem}.csv")
         reader = (spark.read.schema(schemas.RAW_SCHEMAS[name])
-                  .option("header", True).option("escape", '"')
-                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
+                  .option("header", True).option("escape", '"').option("nullValue", null_value)
+                  .option("timestampNTZFormat", READ_TIME_FORMAT))
         if name == "order_reviews":
             reader = reader.option("multiLine", True)
         out[name] = reader.csv(path)
     return out
 
 
-def write_csv_tables(tables: dict[str, DataFrame], out_dir: str, skip_empty: bool = False) -> dict[str, int]:
+def write_csv_tables(tables: dict[str, DataFrame], out_dir: str, skip_empty: bool = False,
+                     null_value: str = "") -> dict[str, int]:
     """Write each table as headed CSV; return the rows written per table.
 
-    Empty tables are skipped when ``skip_empty`` is set (report tables)."""
+    Empty tables are skipped when ``skip_empty`` is set (report tables). With
+    the default ``null_value`` NULL and empty text both become empty fields,
+    as in the exports; another marker keeps them apart."""
     counts = {}
     for name, df in tables.items():
         n = df.count()
         if skip_empty and n == 0:
             continue
         (df.write.mode("overwrite").option("header", True).option("escape", '"')
-         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(os.path.join(out_dir, f"{name}.csv")))
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("nullValue", null_value)
+         .option("timestampNTZFormat", WRITE_TIME_FORMAT).csv(os.path.join(out_dir, f"{name}.csv")))
         counts[name] = n
     return counts
 
