@@ -67,13 +67,13 @@ def _unpack_series(series) -> tuple[list, np.ndarray, np.ndarray, list]:
     return months, demand, target, splits
 
 
-ALIGNMENTS = ("contiguous", "reference")
+ALIGNMENTS = ("contiguous", "appended_targets")
 
 
 def _histories(demand: np.ndarray, target: np.ndarray, idx: list[int], alignment: str) -> list[np.ndarray]:
     """The history each test row is forecast from.
 
-    ``contiguous``: every month up to and including the row. ``reference``
+    ``contiguous``: every month up to and including the row. ``appended_targets``
     reproduces an older scheme that starts from the months before the split
     and then appends each row's target, so the split's first month never
     enters the history.

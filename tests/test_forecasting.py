@@ -161,11 +161,11 @@ def test_next_month_forecast_uses_the_whole_known_series(spark, golden):
     assert len(got) == 3
 
 
-def test_reference_alignment_reproduces_published_search_scores(spark, golden):
+def test_appended_target_alignment_reproduces_published_search_scores(spark, golden):
     split = golden.withColumn(
         "dataset", F.when(F.col("year_month") <= "2017-12-01", "train")
         .when(F.col("year_month") <= "2018-05-01", "validation").otherwise("backtest"))
-    raw = arima.rolling_forecasts_raw(split, [(0, 1, 0), (1, 1, 0), (1, 0, 0)], alignment="reference")
+    raw = arima.rolling_forecasts_raw(split, [(0, 1, 0), (1, 1, 0), (1, 0, 0)], alignment="appended_targets")
     scores = {(r.category, r.p, r.d, r.q): r.mae
               for r in arima.order_search(raw).collect()}
     assert scores[("esporte_lazer", 0, 1, 0)] == pytest.approx(95.4)
