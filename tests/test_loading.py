@@ -108,3 +108,15 @@ def test_database_round_trip(spark, sf_small):
     kept, _ = cleaning.drop_invalid_orders(orders)
     assert back.count() == kept.count() == back.select("order_id").distinct().count()
     assert _rows(back) == _rows(cleaning.backfill_approval(kept))
+
+
+def test_load_entry_point_runs_both_modes(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="stockcast-flow-")
+    wh, panel_path = os.path.join(root, "wh"), os.path.join(root, "panel")
+    first = loading.run_load(spark, "initial", sf_small, wh, panel_path)
+    assert {r.table_name for r in first.collect()} == set(loading.REPORT_ORDER)
+    before = spark.read.parquet(panel_path).count()
+    inc = {r.table_name: r for r in loading.run_load(spark, "monthly", sf_small, wh, panel_path).collect()}
+    assert inc["orders"].rows_added > 0
+    assert spark.read.parquet(panel_path).count() >= before
+    assert os.path.isdir(os.path.join(wh, "_profile", "orphan_counts"))
