@@ -368,10 +368,12 @@ def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item-level master table with its derived columns."""
+    """The item-level master table with its derived columns, written
+    partitioned by purchase year and month and read back."""
     t = _raw(spark, data_dir)
-    return master.master_table(t["orders"], t["order_items"], t["products"], t["customers"], t["sellers"],
-                               t["order_payments"], t["order_reviews"], t["category_translation"])
+    table = master.master_table(t["orders"], t["order_items"], t["products"], t["customers"], t["sellers"],
+                                t["order_payments"], t["order_reviews"], t["category_translation"])
+    return parquet_stage(table, scratch_path(spark, "master_table"), ["purchase_year", "purchase_month"])
 
 
 # --- cleaning and loading runs --------------------------------------------------------

@@ -60,14 +60,16 @@ def parquet_stage(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` as Parquet (replacing what is there) and read it back.
 
     Reading back cuts the lineage, so later stages restart from the stored
-    table rather than recomputing it after an executor is lost.
+    table rather than recomputing it after an executor is lost. A partitioned
+    stage is written one folder per partition value (so later
+    reads of a few months prune the rest) and read back with its declared
+    schema and original column order.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def json_summary(df: DataFrame, path: str) -> DataFrame:
