@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from stockcast.functions import buckets
 from stockcast.functions.dates import calendar_parts, whole_days
