@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from stockcast.functions import buckets
 from stockcast.functions.dates import calendar_parts, whole_days
 from stockcast.functions.metrics import error_metrics, pearson
