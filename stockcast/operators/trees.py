@@ -192,10 +192,17 @@ def load_trees(spark: SparkSession, model: PipelineModel,
 
 
 def shap_values(features: DataFrame, trees: list[treeshap.Tree], weights: np.ndarray,
-                feature_cols: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+                feature_cols: list[str] | None = None, keep: list[str] | None = None,
+                max_rows: int | None = None) -> DataFrame:
     """Per row: the ``keep`` columns, each feature's Shapley attribution, the
     expected value and the model output (their sum). Rows are spread over
-    tasks with the trees."""
+    tasks with the trees.
+
+    All rows are attributed by default. ``max_rows`` turns this into a
+    sample: the rows with the smallest hash of their feature values, which is
+    repeatable and, unlike the first rows of a sorted table, not tied to any
+    category.
+    """
     cols = list(feature_cols or FEATURES)
     keep = list(keep or [])
     k = len(cols)
@@ -220,6 +227,8 @@ def shap_values(features: DataFrame, trees: list[treeshap.Tree], weights: np.nda
             frame["model_output"] = pred
             yield frame
 
+    if max_rows is not None:
+        features = features.orderBy(F.xxhash64(*cols), *cols).limit(max_rows)
     # Attribution is CPU-bound per row; spread the rows over all task slots.
     n = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = features.select(*keep, *[F.col(c).cast("double").alias(c) for c in cols if c not in keep]).repartition(n)
