@@ -36,10 +36,11 @@ def pairs(pred: str | Column, actual: str | Column) -> Column:
     return F.count(error(pred, actual))
 
 
-def error_metrics(pred: str = "prediction", actual: str = "actual") -> list[Column]:
-    """The standard (mae, rmse, mape) triple."""
-    return [mae(pred, actual).alias("mae"), rmse(pred, actual).alias("rmse"),
-            mape(pred, actual).alias("mape")]
+def error_metrics(pred: str = "prediction", actual: str = "actual", digits: int | None = None) -> list[Column]:
+    """The standard (mae, rmse, mape) triple, optionally rounded half-to-even
+    to ``digits`` decimals."""
+    cols = [("mae", mae(pred, actual)), ("rmse", rmse(pred, actual)), ("mape", mape(pred, actual))]
+    return [(F.bround(c, digits) if digits is not None else c).alias(name) for name, c in cols]
 
 
 def is_finite(c: str | Column) -> Column:

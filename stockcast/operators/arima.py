@@ -186,7 +186,7 @@ def _months_between(a: dt.date, b: dt.date) -> int:
     return (a.year - b.year) * 12 + (a.month - b.month)
 
 
-def _holdout_batches(order, min_train: int, alignment: str = "contiguous"):
+def _holdout_batches(order, min_train: int, alignment: str = "contiguous", clip: bool = True):
     p, d, q = order
     label = f"ARIMA({p},{d},{q})"
     # Row m is forecast at horizon (m + 1) - last; the older scheme used the
@@ -212,7 +212,7 @@ def _holdout_batches(order, min_train: int, alignment: str = "contiguous"):
                         fc = arima_kernel.forecast(model, max(steps) + 1)
                         if np.all(np.isfinite(fc)):
                             for i, h in zip(test, steps):
-                                v = max(float(fc[h]), 0.0)
+                                v = max(float(fc[h]), 0.0) if clip else float(fc[h])
                                 out.append((months[i], split, "arima", label, row.category,
                                             None if np.isnan(target[i]) else float(target[i]), v))
                     history += test
@@ -221,16 +221,16 @@ def _holdout_batches(order, min_train: int, alignment: str = "contiguous"):
 
 
 def holdout_forecasts(split_panel: DataFrame, order=(1, 1, 1), min_train: int = 6,
-                      cat: str = CATEGORY, alignment: str = "contiguous") -> DataFrame:
+                      cat: str = CATEGORY, alignment: str = "contiguous", clip: bool = True) -> DataFrame:
     """Fit once on train and forecast every validation month ahead (a
     multi-step forecast); refit on train + validation for the backtest.
-    Row m predicts month m + 1; negative forecasts become 0."""
+    Row m predicts month m + 1; with ``clip`` negative forecasts become 0."""
     if alignment not in ALIGNMENTS:
         raise ValueError(f"alignment must be one of {ALIGNMENTS}")
     series = series_table(split_panel, cat)
     n = int(split_panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (series.repartition(n, "category")
-            .mapInPandas(_holdout_batches(tuple(order), min_train, alignment), HOLDOUT_SCHEMA))
+            .mapInPandas(_holdout_batches(tuple(order), min_train, alignment, clip), HOLDOUT_SCHEMA))
 
 
 FINAL_SCHEMA = T.StructType([

@@ -67,3 +67,9 @@ def test_pearson_constant_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, None)], "a double, b double")
     r = df.agg(pearson("a", "b").alias("c"), pearson("b", "b").alias("d")).first()
     assert r.c is None and abs(r.d - 1.0) < 1e-12
+
+
+def test_error_metrics_rounding(spark):
+    df = spark.createDataFrame([(1.0, 3.0), (2.0, 3.0)], "prediction double, actual double")
+    r = df.agg(*error_metrics(digits=4)).first()
+    assert r.mae == 1.5 and r.rmse == round((2.5) ** 0.5, 4) and r.mape == 50.0
