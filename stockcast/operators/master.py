@@ -63,8 +63,13 @@ def delivery_features(orders: DataFrame) -> DataFrame:
 
 
 def _ratio(num: str, den: str = "price"):
-    n, d = F.col(num).cast("double"), F.col(den).cast("double")
-    return F.when(d != 0, F.bround(n / d, 4))
+    """``num / den`` rounded half-to-even to 4 decimals, NULL when ``den`` is 0.
+
+    Money columns are decimals, so the quotient is computed in decimal
+    arithmetic and a tie such as 233.49 / 200.00 = 1.16745 rounds exactly
+    (to 1.1674) instead of depending on a binary approximation."""
+    n, d = F.col(num), F.col(den)
+    return F.when(d != 0, F.bround(n / d, 4).cast("double"))
 
 
 def value_columns() -> list:

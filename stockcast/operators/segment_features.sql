@@ -8,7 +8,7 @@ o AS (
 ),
 j AS (
     SELECT i.order_id, i.order_item_id, p.payment_installments AS inst,
-           CASE WHEN i.price <> 0 THEN round_even(CAST(i.freight_value AS DOUBLE) / CAST(i.price AS DOUBLE), 4) END AS fr,
+           CASE WHEN i.price <> 0 THEN CAST(((CAST(round(i.freight_value * 100) AS HUGEINT) * 10000) // CAST(round(i.price * 100) AS HUGEINT)) + CASE WHEN 2 * ((CAST(round(i.freight_value * 100) AS HUGEINT) * 10000) - ((CAST(round(i.freight_value * 100) AS HUGEINT) * 10000) // CAST(round(i.price * 100) AS HUGEINT)) * CAST(round(i.price * 100) AS HUGEINT)) > CAST(round(i.price * 100) AS HUGEINT) THEN 1 WHEN 2 * ((CAST(round(i.freight_value * 100) AS HUGEINT) * 10000) - ((CAST(round(i.freight_value * 100) AS HUGEINT) * 10000) // CAST(round(i.price * 100) AS HUGEINT)) * CAST(round(i.price * 100) AS HUGEINT)) = CAST(round(i.price * 100) AS HUGEINT) THEN ((CAST(round(i.freight_value * 100) AS HUGEINT) * 10000) // CAST(round(i.price * 100) AS HUGEINT)) % 2 ELSE 0 END AS DOUBLE) / 10000 END AS fr,
            o.delivery_days AS dd, pr.product_weight_g AS w, CAST(i.price AS DOUBLE) AS price
     FROM i LEFT JOIN p ON i.order_id = p.order_id LEFT JOIN o ON i.order_id = o.order_id
     LEFT JOIN products pr ON i.product_id = pr.product_id
