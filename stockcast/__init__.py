@@ -11,3 +11,11 @@ Operators take and return Spark DataFrames. The package is organised as:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors are sent there whole, so that workers need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,6 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +23,6 @@ from stockcast.operators import arima_kernel
 from stockcast.operators.cleaning import CATEGORY
 from stockcast.operators.naive import score_candidates
 
-# Ship the kernel with the tasks, so workers need not import this package.
-cloudpickle.register_pickle_by_value(arima_kernel)
-
 # The searched orders: p in 0..2, d in 0..1, q in 0..2.
 ORDER_GRID = [(p, d, q) for p in range(3) for d in range(2) for q in range(3)]
 TEST_SPLITS = ["validation", "backtest"]
