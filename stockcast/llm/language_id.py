@@ -165,7 +165,7 @@ def fit_models(counts: DataFrame) -> LanguageModel | None:
     return LanguageModel(languages, trigrams, side(triples), bigrams, side(doubles), side(weights), np.array(means), np.array(deviations))
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", tolerance: float = 8.0, slack: float = 0.5) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", tolerance: float = 8.0, slack: float = 1.0) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``accepted`` to every row.
 
     ``score`` is the language's share of the likelihood, tempered because
