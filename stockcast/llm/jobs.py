@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm import language_id, license_scan, line_dedup, repetition, sharding
+from stockcast.llm import (decontamination, html_extraction, language_id, license_scan, line_dedup, packing, quality_classifier,
+                           repetition, sharding)
 from stockcast.session import scratch_path
 
 
@@ -60,3 +61,27 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sixteen shards of equal row counts."""
     placed = sharding.shard_rows(_table(spark, data_dir, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and where it stands."""
+    return decontamination.match_items(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training sequences of at most 2048 tokens."""
+    return packing.pack(_table(spark, data_dir, "documents"), packing.default_ranks())
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_extraction.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of documents that are not held out."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    model = quality_classifier.fit_quality(docs.where(~_held_out()), labels)
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

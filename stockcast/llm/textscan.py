@@ -126,3 +126,9 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         out = out * np.uint64(_PRIME) + hashes[i:n - size + 1 + i]
     return mix(out + np.uint64(size))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order, by one sort."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
