@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm import (decontamination, html_extraction, language_id, license_scan, line_dedup, packing, quality_classifier,
+from stockcast.llm import (decontamination, html_extraction, jaccard_join, language_id, license_scan, line_dedup, packing, quality_classifier,
                            repetition, sharding)
 from stockcast.session import scratch_path
 
@@ -85,3 +85,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.fit_quality(docs.where(~_held_out()), labels)
     scored = quality_classifier.score_quality(docs, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word sequences."""
+    return jaccard_join.link_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))
