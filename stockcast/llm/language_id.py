@@ -165,12 +165,38 @@ def fit_models(counts: DataFrame) -> LanguageModel | None:
     return LanguageModel(languages, trigrams, side(triples), bigrams, side(doubles), side(weights), np.array(means), np.array(deviations))
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", tolerance: float = 8.0, slack: float = 1.0) -> DataFrame:
+# How far above its language's mean a text's cross-entropy may lie: nats, and standard errors.
+SLACK, TOLERANCE = 1.0, 8.0
+
+
+def _judge(column: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, ...]:
+    """Language, score, cross-entropy (NaN if there is none) and acceptance of every text."""
+    n = len(column)
+    names, score = np.full(n, UNKNOWN, object), np.zeros(n)
+    entropy, accepted = np.full(n, np.nan), np.zeros(n, bool)
+    for first, _, grams, bounds in _trigrams(column) if model else ():
+        full = np.flatnonzero(bounds[:-1] < bounds[1:])
+        if not len(full):
+            continue
+        length = np.diff(bounds)[full]
+        total = np.add.reduceat(model.log_probabilities(grams), bounds[:-1][full], axis=0, dtype=np.float64)
+        best = total.argmax(1)
+        rest = np.exp((total - total.max(1, keepdims=True)) / 3).sum(1)
+        here = -total[np.arange(len(full)), best] / length
+        lettered = np.add.reduceat((grams & (LETTERS - 1)) > 0, bounds[:-1][full], dtype=np.int64) > 0
+        limit = model.mean[best] + SLACK + TOLERANCE * model.deviation[best] / np.sqrt(length)
+        to = (first + full)[lettered]
+        names[to] = np.array(model.languages, object)[best[lettered]]
+        score[to], entropy[to], accepted[to] = 1 / rest[lettered], here[lettered], (here <= limit)[lettered]
+    return names, score, entropy, accepted
+
+
+def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``accepted`` to every row.
 
     ``score`` is the language's share of the likelihood, tempered because
     neighbouring trigrams overlap. ``accepted`` is false when the cross-entropy
-    lies more than ``slack`` nats plus ``tolerance`` standard errors above the
+    lies more than ``SLACK`` nats plus ``TOLERANCE`` standard errors above the
     language's mean. NULL, empty and letterless texts get ``und`` with score 0,
     no cross-entropy and are not accepted; so does every text without a model.
     Columns of these four names are replaced, all others are kept.
@@ -181,26 +207,21 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", t
 
     def label(batches):
         for batch in batches:
-            n = batch.num_rows
-            names, score = np.full(n, UNKNOWN, object), np.zeros(n)
-            entropy, accepted = np.full(n, np.nan), np.zeros(n, bool)
-            for first, _, grams, bounds in _trigrams(batch.column(at)) if model else ():
-                full = np.flatnonzero(bounds[:-1] < bounds[1:])
-                if not len(full):
-                    continue
-                length = np.diff(bounds)[full]
-                total = np.add.reduceat(model.log_probabilities(grams), bounds[:-1][full], axis=0, dtype=np.float64)
-                best = total.argmax(1)
-                rest = np.exp((total - total.max(1, keepdims=True)) / 3).sum(1)
-                here = -total[np.arange(len(full)), best] / length
-                lettered = np.add.reduceat((grams & (LETTERS - 1)) > 0, bounds[:-1][full], dtype=np.int64) > 0
-                limit = model.mean[best] + slack + tolerance * model.deviation[best] / np.sqrt(length)
-                to = (first + full)[lettered]
-                names[to] = np.array(model.languages, object)[best[lettered]]
-                score[to], entropy[to], accepted[to] = 1 / rest[lettered], here[lettered], (here <= limit)[lettered]
+            names, score, entropy, accepted = _judge(batch.column(at), model)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names, pa.string()), pa.array(score), pa.array(entropy, mask=np.isnan(entropy)), pa.array(accepted)],
                 [*batch.schema.names, *added])
 
     kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rows.schema)
     return rows.mapInArrow(label, f"{kinds}, lang_pred string, score double, cross_entropy double, accepted boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is accepted in some language, with their own columns."""
+    at = docs.columns.index(text)
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_judge(batch.column(at), model)[3]))
+
+    return docs.mapInArrow(keep, docs.schema)

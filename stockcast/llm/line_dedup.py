@@ -71,15 +71,16 @@ class LineRuns:
         return self._merged([path for level in self.levels for path in level]).where(F.col("n_docs") >= min_docs).select("line")
 
 
-def cut_common_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
+def cut_common_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 10, key: str = "doc_id", text: str = "text", counts: bool = True) -> DataFrame:
     """Cut every line found in at least ``min_docs`` documents from all texts.
 
     Returns the rows of ``docs`` with ``text`` replaced by the lines that stay,
-    joined by line breaks, and ``n_lines`` (before) and ``n_dropped`` added or
-    replaced. NULL and empty texts count as one empty line, and empty lines
+    joined by line breaks; with ``counts``, ``n_lines`` (before) and
+    ``n_dropped`` are added or replaced. NULL and empty texts count as one empty line, and empty lines
     always stay. Rows with equal or NULL keys are treated alike.
     """
-    docs = docs.drop(*{"n_lines", "n_dropped"} - {text, key})
+    if counts:
+        docs = docs.drop(*{"n_lines", "n_dropped"} - {text, key})
     lines = docs.select(F.col(key).alias("_key"), F.explode(F.array_distinct(line_hashes(F.col(text)))).alias("line")).where("line IS NOT NULL")
     cut = lines.join(runs.common(min_docs), "line", "left_semi").groupBy("_key").agg(F.collect_set("line").alias("_cut"))
     found = docs.join(cut, docs[key].eqNullSafe(cut["_key"]), "left").drop("_key")
@@ -87,9 +88,6 @@ def cut_common_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 10, key: s
     all_lines = F.split(body, "\n")
     stay = F.transform(line_hashes(body), lambda line: ~F.coalesce(F.array_contains("_cut", line), F.lit(False)))
     kept = F.when(F.col("_cut").isNull(), all_lines).otherwise(F.filter(all_lines, lambda line, i: F.get(F.col("_stay"), i)))
-    return (found.withColumn("_stay", F.when(F.col("_cut").isNotNull(), stay))
-            .withColumn("_kept", kept)
-            .withColumn("n_lines", F.size(all_lines).cast("long"))
-            .withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-            .withColumn(text, F.array_join("_kept", "\n"))
-            .select(*docs.columns, "n_lines", "n_dropped"))
+    found = found.withColumn("_stay", F.when(F.col("_cut").isNotNull(), stay)).withColumn("_kept", kept)
+    figures = [F.size(all_lines).cast("long").alias("n_lines"), (F.size(all_lines) - F.size("_kept")).cast("long").alias("n_dropped")]
+    return found.select(*[F.array_join("_kept", "\n").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns], *figures[:2 * counts])
