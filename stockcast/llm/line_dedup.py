@@ -27,13 +27,14 @@ def line_key(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _hash(line: Column) -> Column:
+    key = F.btrim(line, F.lit(BLANKS))
+    return F.when(key != "", F.xxhash64(key))
+
+
 def line_hashes(text: Column) -> Column:
     """One hash per line of ``text``, and NULL for lines with an empty key."""
-    def hashed(line: Column) -> Column:
-        key = F.btrim(line, F.lit(BLANKS))
-        return F.when(key != "", F.xxhash64(key))
-
-    return F.transform(F.split(line_key(F.coalesce(text, F.lit(""))), "\n"), hashed)
+    return F.transform(F.split(line_key(F.coalesce(text, F.lit(""))), "\n"), _hash)
 
 
 class LineRuns:
@@ -85,9 +86,9 @@ def cut_common_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 10, key: s
     cut = lines.join(runs.common(min_docs), "line", "left_semi").groupBy("_key").agg(F.collect_set("line").alias("_cut"))
     found = docs.join(cut, docs[key].eqNullSafe(cut["_key"]), "left").drop("_key")
     body = F.coalesce(F.col(text), F.lit(""))
-    all_lines = F.split(body, "\n")
-    stay = F.transform(line_hashes(body), lambda line: ~F.coalesce(F.array_contains("_cut", line), F.lit(False)))
-    kept = F.when(F.col("_cut").isNull(), all_lines).otherwise(F.filter(all_lines, lambda line, i: F.get(F.col("_stay"), i)))
-    found = found.withColumn("_stay", F.when(F.col("_cut").isNotNull(), stay)).withColumn("_kept", kept)
-    figures = [F.size(all_lines).cast("long").alias("n_lines"), (F.size(all_lines) - F.size("_kept")).cast("long").alias("n_dropped")]
-    return found.select(*[F.array_join("_kept", "\n").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns], *figures[:2 * counts])
+    stays = lambda line: ~F.coalesce(F.array_contains("_cut", _hash(line_key(line))), F.lit(False))
+    found = found.withColumn("_kept", F.when(F.col("_cut").isNotNull(), F.filter(F.split(body, "\n"), stays)))
+    n_lines = F.size(F.split(body, "\n")).cast("long")
+    figures = [n_lines.alias("n_lines"), F.when(F.col("_cut").isNull(), F.lit(0)).otherwise(n_lines - F.size("_kept")).cast("long").alias("n_dropped")]
+    rest = F.when(F.col("_cut").isNull(), body).otherwise(F.array_join("_kept", "\n"))
+    return found.select(*[rest.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns], *figures[:2 * counts])
