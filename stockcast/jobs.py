@@ -18,7 +18,7 @@ from stockcast.operators import (arima, cleaning, master, naive, panel, profile,
                                  trees)
 from stockcast.operators import features as features_ops
 from stockcast.operators.cleaning import CATEGORY
-from stockcast.plans import boosted, forecast, loading
+from stockcast.plans import boosted, forecast, loading, monthly_drop
 from stockcast.session import scratch_path
 from stockcast.sources import batch as batch_checks
 from stockcast.sources import jdbc, schemas, warehouse
@@ -434,6 +434,13 @@ def monthly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.monthly_increment(spark, root, batch, scratch_path(spark, "monthly_base"))
 
 
+def apply_monthly_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all tables of the monthly batch to a copy of the stored ones."""
+    root = scratch_path(spark, "warehouse")
+    warehouse.write_tables(_raw(spark, data_dir), root)
+    return monthly_drop.apply_monthly_drop(spark, root, load_batch(spark, data_dir), scratch_path(spark, "monthly_base"))
+
+
 # --- ARIMA and champion selection --------------------------------------------------
 
 def _run(spark: SparkSession, data_dir: str) -> forecast.ForecastRun:
@@ -571,7 +578,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     stored beside the boosted-tree model trained on the training months."""
     run = _run(spark, data_dir)
     root = scratch_path(spark, "model_store")
-    ft = _small(_feature_table(spark, data_dir))
+    ft = _staged_features(spark, data_dir)
     tree_model = trees.train_boosted_trees(ft.where(F.col("year_month") <= F.lit(panel.TRAIN_END)))
     stored = forecast.model_store(run, f"{root}/categories", tree_model, f"{root}/boosted_trees")
     return stored.withColumn("tree_model_path", F.lit(f"{root}/boosted_trees"))
@@ -607,15 +614,15 @@ def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_ops.prune_correlated(_feature_table(spark, data_dir))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """The feature table is one row per category and month; one partition
-    keeps the many small jobs of tree boosting cheap."""
-    return df.coalesce(1)
+def _staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written out once, so that every pass of tree boosting
+    reads as many splits as its size asks for."""
+    return parquet_stage(_feature_table(spark, data_dir), scratch_path(spark, "feature_table"))
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted-tree model on the whole feature table; its fitted values."""
-    ft = _small(_feature_table(spark, data_dir)).cache()
+    ft = _staged_features(spark, data_dir).cache()
     model = trees.train_boosted_trees(ft)
     trees.save_model(model, scratch_path(spark, "boosted_model"))
     return model.transform(ft).select("year_month", CATEGORY, F.col("demand").cast("double").alias("actual"),
@@ -624,7 +631,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly walk-forward boosted-tree forecasts beside lag-1."""
-    return trees.walk_forward(_small(_feature_table(spark, data_dir)).cache())
+    return trees.walk_forward(_staged_features(spark, data_dir).cache())
 
 
 def model_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -634,7 +641,7 @@ def model_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split counts per feature of the model trained on the training months."""
-    ft = _small(_feature_table(spark, data_dir))
+    ft = _staged_features(spark, data_dir)
     model = trees.train_boosted_trees(ft.where(F.col("year_month") <= F.lit(panel.TRAIN_END)))
     path = trees.save_model(model, scratch_path(spark, "importance_model"))
     return trees.split_importance(spark, model, path)
@@ -642,7 +649,7 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance shares of the features left after pruning; kept at 3% or more."""
-    ft = _small(_feature_table(spark, data_dir)).cache()
+    ft = _staged_features(spark, data_dir).cache()
     remaining = [r["feature"] for r in features_ops.prune_correlated(ft).where("kept").collect()]
     model = trees.train_boosted_trees(ft.where(F.col("year_month") <= F.lit(panel.TRAIN_END)))
     path = trees.save_model(model, scratch_path(spark, "importance_model"))
@@ -650,8 +657,8 @@ def filter_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selection(spark: SparkSession, data_dir: str) -> boosted.SelectionResult:
-    return boosted.select_features(_small(_feature_table(spark, data_dir)).cache(),
-                                   scratch_path(spark, "feature_selection"))
+    return boosted.select_features(_staged_features(spark, data_dir).cache(),
+                                   scratch_path(spark, "feature_selection"), min_mean_demand=1.0, min_months=6)
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -668,14 +675,14 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(res.shap, "feature", "left")
             .select("feature", "position", F.col("kept").alias("uncorrelated"), "dropped_by", "share_pct",
                     F.coalesce("important", F.lit(False)).alias("important"), kept.alias("selected"),
-                    "mean_abs_shap", F.lit(res.category_filter_applied).alias("category_filter_applied"))
+                    "mean_abs_shap")
             .orderBy("position"))
 
 
 def boosted_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward boosted trees against lag-1: pooled metrics, with the
     model, importances and run record written under the work folder."""
-    res = boosted.boosted_experiment(_small(_feature_table(spark, data_dir)).cache(),
+    res = boosted.boosted_experiment(_staged_features(spark, data_dir).cache(),
                                      scratch_path(spark, "boosted_run"))
     return res.pooled
 

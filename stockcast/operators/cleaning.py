@@ -195,8 +195,8 @@ def keep_latest(df: DataFrame, key: str, ts: str) -> DataFrame:
     Written as a ``max_by`` aggregate rather than a window, so a key repeated
     many times is pre-aggregated map-side instead of sorted in one task.
     """
-    order_key = F.struct(F.col(ts).isNotNull().alias("has"), F.col(ts).alias("ts"))
     rest = [c for c in df.columns if c != key]
+    order_key = F.struct(F.col(ts).isNotNull().alias("has"), F.col(ts).alias("ts"), *rest)  # equal times: greatest row
     picked = df.groupBy(key).agg(F.max_by(F.struct(*rest), order_key).alias("_r"))
     return picked.select(*[F.col(key) if c == key else F.col(f"_r.{c}").alias(c) for c in df.columns])
 

@@ -43,10 +43,10 @@ def one_review_per_order(reviews: DataFrame, extra: list[str] | None = None) ->
     """Per order, the review with the greatest review id in byte order, with
     its score, title and message (and any ``extra`` columns).
 
-    A ``max_by`` aggregate, so an order with many reviews is combined
-    map-side."""
+    Reviews without an order are left out. A ``max_by`` aggregate, so an order
+    with many reviews is combined map-side."""
     rest = ["review_id", "review_score", "review_comment_title", "review_comment_message"] + list(extra or [])
-    picked = reviews.groupBy("order_id").agg(F.max_by(F.struct(*rest), F.col("review_id")).alias("_r"))
+    picked = reviews.where("order_id IS NOT NULL").groupBy("order_id").agg(F.max_by(F.struct(*rest), F.col("review_id")).alias("_r"))
     return picked.select("order_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -36,11 +37,13 @@ def boosted_experiment(features: DataFrame, root: str, params: trees.TreeParams
     spark = features.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
     walk_path = os.path.join(root, "walk_forward")
-    trees.walk_forward(features, params=params).write.mode("overwrite").parquet(walk_path)
+    with ThreadPoolExecutor(max_workers=1) as pool:  # the final fit runs beside the monthly ones
+        final = pool.submit(trees.train_boosted_trees, features.where(F.col("year_month") <= F.lit(train_end)), params=params)
+        trees.walk_forward(features, params=params).write.mode("overwrite").parquet(walk_path)
+        model = final.result()
     walk = spark.read.parquet(walk_path)
     per_cat = trees.model_vs_naive(walk)
     pooled = trees.pooled_vs_naive(walk)
-    model = trees.train_boosted_trees(features.where(F.col("year_month") <= F.lit(train_end)), params=params)
     model_path = trees.save_model(model, os.path.join(root, "model"))
     importance = trees.split_importance(spark, model, model_path)
     metrics = pooled.select(
@@ -63,7 +66,6 @@ def boosted_experiment(features: DataFrame, root: str, params: trees.TreeParams
 class SelectionResult:
     stats: DataFrame
     filtered: DataFrame
-    category_filter_applied: bool
     pruned: DataFrame
     importance: DataFrame
     kept_features: list[str]
@@ -77,14 +79,14 @@ def select_features(features: DataFrame, root: str, min_mean_demand: float = 50.
     """Filter categories, prune correlated features, drop low-importance ones,
     retrain on what is left and compute mean absolute Shapley values.
 
-    When no category passes the volume and history limits, the run goes on
-    with every category and says so in ``category_filter_applied``.
+    Fails when no category passes the volume and history limits.
     """
     spark = features.sparkSession
     stats = fsel.category_stats(features, train_end)
     filtered = fsel.filter_categories(features, stats, min_mean_demand, min_months)
-    applied = not filtered.isEmpty()
-    data = filtered if applied else features
+    if filtered.isEmpty():
+        raise ValueError(f"no category has a mean demand of {min_mean_demand} and {min_months} months of history")
+    data = filtered
     pruned = fsel.prune_correlated(data, FEATURES, threshold)
     remaining = [r["feature"] for r in pruned.where("kept").orderBy("position").collect()]
     base_model = trees.train_boosted_trees(data.where(F.col("year_month") <= F.lit(train_end)), params=params)
@@ -96,4 +98,4 @@ def select_features(features: DataFrame, root: str, min_mean_demand: float = 50.
     model_path = trees.save_model(model, os.path.join(root, "selected_model"))
     forest, weights = trees.load_trees(spark, model, model_path)
     shap = trees.shap_importance(trees.shap_values(data, forest, weights, kept), kept)
-    return SelectionResult(stats, filtered, applied, pruned, importance, kept, model, shap)
+    return SelectionResult(stats, filtered, pruned, importance, kept, model, shap)

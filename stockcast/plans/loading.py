@@ -182,9 +182,9 @@ def initial_load(raw: dict[str, DataFrame], target: str, force: bool = False) ->
     if warehouse.is_loaded(spark, target) and not force:
         rows = [(n, 0, True) for n in REPORT_ORDER]
     else:
-        profile_raw(raw, os.path.join(target, "_profile"))
         result = clean_dataset(raw)
         quality_gate(result.tables)
+        profile_raw(raw, os.path.join(target, "_profile"))
         written = warehouse.write_tables(result.tables, target)
         rows = [(n, written[n], False) for n in REPORT_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, skipped boolean")
@@ -217,6 +217,8 @@ def clean_batch(batch: dict[str, DataFrame], stored: dict[str, DataFrame]) -> di
          quality.orphan_count(out["order_items"], "order_id", all_orders, "order_id")),
         ("order_items.product_id -> products",
          quality.orphan_count(out["order_items"], "product_id", stored["products"], "product_id")),
+        *([("order_items.seller_id -> sellers",
+            quality.orphan_count(out["order_items"], "seller_id", stored["sellers"], "seller_id"))] if "sellers" in stored else []),
     ]
     gate = reduce(lambda a, b2: a.unionByName(b2),
                   [df.select(F.lit(n).alias("check"), F.col("orphans").alias("value"),

@@ -44,7 +44,7 @@ def ingest_orders(spark: SparkSession, source: str, table_path: str, checkpoint:
     files) into the Parquet table at ``table_path``. With ``once`` it consumes
     what is there and returns after stopping; otherwise it returns the
     running query."""
-    stream = spark.readStream.schema(schemas.ORDERS).format(file_format).load(source)
+    stream = spark.readStream.schema(schemas.ORDERS).format(file_format).option("header", True).load(source)
     writer = (stream.writeStream.foreachBatch(append_unseen_orders(table_path, checkpoint + "_staging"))
               .option("checkpointLocation", checkpoint))
     if once:

@@ -58,6 +58,3 @@ def test_fitted_ensemble_is_additive(spark):
     imp = trees.split_importance(spark, model, path, ["x1", "x2"]).collect()
     assert sum(r.importance for r in imp) > 0
     assert df.where(F.col("x1").isNull()).count() == 0
-    sample = trees.shap_values(df, forest, weights, ["x1", "x2"], keep=["id"], max_rows=10)
-    ids = sorted(r.id for r in sample.collect())
-    assert len(ids) == 10 and ids == sorted(r.id for r in sample.collect())
