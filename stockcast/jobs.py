@@ -8,6 +8,7 @@ it writes under the session's work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from stockcast.operators import (arima, cleaning, master, naive, panel, profile,
 from stockcast.operators import features as features_ops
 from stockcast.operators.cleaning import CATEGORY
 from stockcast.plans import boosted, forecast, loading, monthly_drop
-from stockcast.session import scratch_path
+from stockcast.session import scratch_path, work_root
 from stockcast.sources import batch as batch_checks
 from stockcast.sources import jdbc, schemas, warehouse
 from stockcast.sources.files import json_summary, parquet_stage
@@ -283,9 +284,13 @@ def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids of delivered orders without a delivery date."""
+    """Ids of delivered orders without a delivery date.
+
+    Writes the remaining orders under the work folder."""
     orders = load_tables(spark, data_dir, ["orders"])["orders"]
-    return cleaning.drop_invalid_orders(orders)[1]
+    kept, removed = cleaning.drop_invalid_orders(orders)
+    parquet_stage(kept, scratch_path(spark, "valid_orders"))
+    return removed
 
 
 def backfill_approval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,9 +373,9 @@ def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item-level master table with its derived columns, written
+    """The item-level master table of the cleaned tables with its derived columns, written
     partitioned by purchase year and month and read back."""
-    t = _raw(spark, data_dir)
+    t = loading.clean_dataset(_raw(spark, data_dir)).tables
     table = master.master_table(t["orders"], t["order_items"], t["products"], t["customers"], t["sellers"],
                                 t["order_payments"], t["order_reviews"], t["category_translation"])
     return parquet_stage(table, scratch_path(spark, "master_table"), ["purchase_year", "purchase_month"])
@@ -396,9 +401,10 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphan and delivered-order checks on the cleaned tables; fails the run
-    when any check fails."""
-    return loading.quality_gate(loading.clean_dataset(_raw(spark, data_dir)).tables)
+    """Orphan and delivered-order checks on the cleaned tables, written under
+    the work folder; fails the run when any check fails."""
+    return loading.quality_gate(loading.clean_dataset(_raw(spark, data_dir)).tables,
+                                scratch_path(spark, "quality_gate"))
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,7 +418,9 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch items with keys not stored yet, appended to a copy of the stored items."""
+    """Batch items with keys not stored yet, appended to a copy of the stored items.
+
+    The number of rows added is written beside the table."""
     stored_items = load_tables(spark, data_dir, ["order_items"])["order_items"]
     batch = load_batch(spark, data_dir)
     root = scratch_path(spark, "items_store")
@@ -420,7 +428,9 @@ def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(warehouse.table_dir(root, "order_items"))
     new_rows = warehouse.append_new_rows(stored, batch["order_items"], ["order_id", "order_item_id"])
     staging = scratch_path(spark, "items_new")
-    warehouse.append_to_table(spark, new_rows, root, "order_items", staging)
+    added = warehouse.append_to_table(spark, new_rows, root, "order_items", staging)
+    report = spark.createDataFrame([("order_items", added)], "table_name string, rows_added bigint")
+    report.write.parquet(f"{root}/_rows_added")
     return spark.read.parquet(staging)
 
 
@@ -444,7 +454,8 @@ def apply_monthly_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ARIMA and champion selection --------------------------------------------------
 
 def _run(spark: SparkSession, data_dir: str) -> forecast.ForecastRun:
-    return forecast.ForecastRun(build_panel(spark, data_dir))
+    """A forecast run over the written panel, so that no report reads the order tables again."""
+    return forecast.ForecastRun(monthly_base(spark, data_dir))
 
 
 def arima_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -553,10 +564,15 @@ def publish_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_summary(summary, scratch_path(spark, "run_summary"))
 
 
+def _run_log(spark: SparkSession) -> str:
+    """The one log that all runs of a work folder are appended to."""
+    return os.path.join(work_root(spark), "run_log")
+
+
 def fixed_arima_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out ARIMA(1,1,1) against lag-1: mean metrics per split, logged."""
     out = forecast.fixed_arima_experiment(build_panel(spark, data_dir))
-    forecast.log_run(spark, scratch_path(spark, "run_log"), uuid.uuid4().hex[:12],
+    forecast.log_run(spark, _run_log(spark), uuid.uuid4().hex[:12],
                      {"order": "(1,1,1)", "train_end": panel.TRAIN_END, "val_end": panel.VAL_END},
                      out["summary"], {})
     return out["summary"]
@@ -568,7 +584,7 @@ def log_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "fixed_arima")
     preds_path = f"{root}/predictions"
     out["predictions"].write.mode("overwrite").parquet(preds_path)
-    return forecast.log_run(spark, f"{root}/run_log", uuid.uuid4().hex[:12],
+    return forecast.log_run(spark, _run_log(spark), uuid.uuid4().hex[:12],
                             {"order": "(1,1,1)", "train_end": panel.TRAIN_END, "val_end": panel.VAL_END},
                             out["summary"], {"predictions": preds_path})
 

@@ -225,7 +225,8 @@ def holdout_forecasts(split_panel: DataFrame, order=(1, 1, 1), min_train: int =
         raise ValueError(f"alignment must be one of {ALIGNMENTS}")
     series = series_table(split_panel, cat)
     n = int(split_panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (series.repartition(n, "category")
+    # Dealt by a hash: a shuffle on the grouping's own key would be left out, and its small partitions merged.
+    return (series.repartition(n, F.xxhash64("category"))
             .mapInPandas(_holdout_batches(tuple(order), min_train, alignment, clip), HOLDOUT_SCHEMA))
 
 
@@ -266,7 +267,8 @@ def final_fit(split_panel: DataFrame, best: DataFrame, cat: str = CATEGORY) -> D
     """Refit each category's best order on its whole series (including the
     last known target) and forecast the month beyond the data."""
     series = series_table(split_panel, cat)
-    tasks = series.join(best.select("category", "p", "d", "q"), "category")
+    n = int(split_panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = series.join(best.select("category", "p", "d", "q"), "category").repartition(n, "category", "p", "d", "q")
     return tasks.mapInPandas(_final_batches(), FINAL_SCHEMA)
 
 

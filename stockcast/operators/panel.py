@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import month_start
 from stockcast.functions.text import clean_code
 from stockcast.operators.cleaning import CATEGORY, DEFAULT_CATEGORY, repair_category_column
+from stockcast.session import cut_lineage
 
 MEASURES = ["total_orders", "total_revenue", "avg_price", "total_freight", "avg_freight",
             "total_payment", "avg_payment", "demand"]
@@ -97,23 +98,21 @@ def fill_missing_months(monthly: DataFrame, cat: str = CATEGORY,
     """Every category gets every month from the overall first to last month;
     absent cells are 0 in every measure.
 
-    One pass over the cells: they are grouped per category into a month ->
-    measures map (a category has at most one cell per month, so the map is
-    bounded by the time span), the global month range comes from a window over
-    the one-row-per-category table, and each category's months are generated
-    with ``explode(sequence(..))`` and looked up in its map. There is no cross
-    join and no second scan of the facts behind the cells.
+    The cells are checkpointed first, so the facts behind them are scanned once.
+    They are then grouped per category into a month -> measures map (a category
+    has at most one cell per month, so the map is bounded by the time span).
+    The overall first and last month are scalar subqueries over the cells, and
+    each category's months are generated from them and looked up in its map.
+    Categories stay spread over tasks throughout.
     """
     measures = measures or [c for c in monthly.columns if c not in ("year_month", cat)]
-    per_cat = (monthly.groupBy(cat)
-               .agg(F.map_from_entries(F.collect_list(F.struct("year_month", F.struct(*measures)))).alias("_cells"),
-                    F.min("year_month").alias("_lo"), F.max("year_month").alias("_hi")))
-    everything = Window.partitionBy()
-    bounded = per_cat.select(cat, "_cells", F.min("_lo").over(everything).alias("_lo"),
-                             F.max("_hi").over(everything).alias("_hi"))
-    months = F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))
-    filled = F.transform(months, lambda m: F.struct(m.alias("year_month"), F.element_at("_cells", m).alias("_m")))
-    cell = bounded.select(cat, F.explode(filled).alias("_c")).select("_c.year_month", cat, "_c._m")
+    cells = cut_lineage(monthly)
+    first, last = (cells.agg(edge("year_month").alias("m")).scalar() for edge in (F.min, F.max))
+    per_cat = (cells.groupBy(cat)
+               .agg(F.map_from_entries(F.collect_list(F.struct("year_month", F.struct(*measures)))).alias("_cells"))
+               .withColumn("_months", F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    filled = F.transform("_months", lambda m: F.struct(m.alias("year_month"), F.element_at("_cells", m).alias("_m")))
+    cell = per_cat.select(cat, F.explode(filled).alias("_c")).select("_c.year_month", cat, "_c._m")
 
     def zero_if_absent(m: str) -> Column:
         zero = F.lit(0).cast(monthly.schema[m].dataType)

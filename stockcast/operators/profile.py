@@ -31,10 +31,16 @@ def _values(df: DataFrame, cols: list[str]) -> DataFrame:
     return long.where(F.col("v").isNotNull())
 
 
+def _every_column(found: DataFrame, names: list[str]) -> DataFrame:
+    """``found`` with a row for each of ``names``, also those without any value."""
+    listed = found.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return listed.join(found, "column_name", "left")
+
+
 def describe_columns(df: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of number columns;
     count, distinct count, most frequent value (ties to the smallest) and its
-    frequency of text columns."""
+    frequency of text columns. A column without values has a row with count 0."""
     num = (_values(df, numbers).groupBy("column_name")
            .agg(F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
                 F.min("v").alias("min"),
@@ -47,9 +53,12 @@ def describe_columns(df: DataFrame, numbers: list[str], texts: list[str]) -> Dat
                 F.min_by(F.struct("t", "freq"), F.struct(-F.col("freq"), F.col("t"))).alias("_top"))
            .select("column_name", "count", "distinct_count", F.col("_top.t").alias("top"),
                    F.col("_top.freq").alias("top_freq")))
-    return num.unionByName(txt, allowMissingColumns=True).select(
-        "column_name", F.col("count").cast("bigint"), "mean", "std", "min", "p25", "p50", "p75", "max",
-        F.col("distinct_count").cast("bigint"), "top", F.col("top_freq").cast("bigint"))
+    none = F.when(F.col("column_name").isin(texts), F.lit(0))
+    return _every_column(num.unionByName(txt, allowMissingColumns=True), [*numbers, *texts]).select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean", "std", "min", "p25", "p50", "p75", "max",
+        F.coalesce("distinct_count", none).cast("bigint").alias("distinct_count"), "top",
+        F.col("top_freq").cast("bigint"))
 
 
 def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
@@ -121,8 +130,9 @@ def box_stats(columns: dict[str, Column], sources: dict[str, DataFrame]) -> Data
          .agg(F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
               F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
               F.count_if((F.col("v") < lo) | (F.col("v") > hi)).alias("outliers")))
-    return w.select("column_name", F.col("n").cast("bigint"), "q1", "median", "q3", "iqr",
-                    "lower_whisker", "upper_whisker", F.col("outliers").cast("bigint"))
+    return _every_column(w, list(columns)).select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "q1", "median", "q3", "iqr",
+        "lower_whisker", "upper_whisker", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
 
 
 def pairwise_correlations(df: DataFrame, cols: list[str], mirrored: bool = False) -> DataFrame:

@@ -151,9 +151,9 @@ def rows_in_out(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> Dat
         "table_name", F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"))
 
 
-def quality_gate(cleaned: dict[str, DataFrame]) -> DataFrame:
-    """The gate's checks; raises when any fails."""
-    return quality.enforce(quality.quality_checks(cleaned))
+def quality_gate(cleaned: dict[str, DataFrame], report: str | None = None) -> DataFrame:
+    """The gate's checks, written to ``report`` if given; raises when any fails."""
+    return quality.enforce(quality.quality_checks(cleaned), report)
 
 
 def profile_raw(raw: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
