@@ -82,7 +82,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def _open_columns(texts: DataFrame, percent: int) -> DataFrame:
     """Rare-first columns that each class must enter so that no link is missed, by whole sets.
 
-    ``n_shared`` is the number of a class's n-grams that any other class has.
+    ``n_shared`` is the number of a class's n-grams that any other class has,
+    ``at`` the place of a column among them, in an order that all classes keep.
     """
     def whole(batches):
         for batch in batches:
@@ -94,7 +95,7 @@ def _open_columns(texts: DataFrame, percent: int) -> DataFrame:
     held = cells.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
     rows = cells.join(held, "gram").groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("grams")).withColumn("n_shared", F.size("grams").cast("long"))
     opened = (F.col("n_shared") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
-    return rows.where(opened > 0).select("class", "n", "n_shared", F.explode(F.slice("grams", F.lit(1), opened)).alias("g")).select("class", "n", "n_shared", F.col("g.gram").alias("gram"))
+    return rows.where(opened > 0).select("class", "n", "n_shared", F.posexplode(F.slice("grams", F.lit(1), opened)).alias("at", "g")).select("class", "n", "n_shared", "at", F.col("g.gram").alias("gram"))
 
 
 def _sizes_fit(percent: int) -> Column:
@@ -164,9 +165,13 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     placed = dense.join(parts.toDF("class", "part"), "class", "left").withColumn("part", F.coalesce("part", "class"))
     mixed = placed.groupBy("gram").agg(F.min("part").alias("least_part"), F.max("part").alias("most_part")).where("least_part <> most_part").select("gram")
     placed = stage(placed.join(mixed, "gram", "left_semi"), "placed")
-    one, other = (placed.select("gram", F.col("class").alias(x), F.col("n").alias(f"n_{x}"), F.col("n_shared").alias(f"shared_{x}"), F.col("part").alias(f"part_{x}")) for x in "ab")
-    reach = (100 + percent) * F.least("shared_a", "shared_b") >= percent * (F.col("n_a") + F.col("n_b"))
-    crossing = one.join(other, "gram").where((F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & _sizes_fit(percent) & reach).select("a", "b")
+    one, other = (placed.select("gram", F.col("class").alias(x), F.col("n").alias(f"n_{x}"), F.col("at").alias(f"at_{x}"), (F.col("n_shared") - F.col("at") - 1).alias(f"after_{x}"), F.col("part").alias(f"part_{x}")) for x in "ab")
+    # Columns stand in one order, so two classes share no more than what both have before and after a common one.
+    sizes, after = F.col("n_a") + F.col("n_b"), F.least("after_a", "after_b")
+    reach = (100 + percent) * (F.least("at_a", "at_b") + 1 + after) >= percent * sizes
+    crossing = (one.join(other, "gram").where((F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & _sizes_fit(percent) & reach)
+                .groupBy("a", "b").agg(F.count("*").alias("overlap"), F.min(after).alias("after"), F.max(sizes).alias("sizes"))
+                .where((100 + percent) * (F.col("overlap") + F.col("after")) >= percent * F.col("sizes")).select("a", "b"))
     rest = _confirmed(left.unionByName(crossing).distinct(), texts, percent)
     parts = connected_components(links.unionByName(rest)).toDF("class", "part")
 
