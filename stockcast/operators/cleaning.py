@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockcast.functions.joins import bounded_broadcast
 from stockcast.functions.text import blank_to_null, clean_code, pad_zip, strip_ws, title_case
 from stockcast.sources.schemas import PRODUCT_COUNTS, PRODUCT_MEASURES
 
@@ -36,11 +35,10 @@ def ensure_default_category(translation: DataFrame, name: str = DEFAULT_CATEGORY
 def known_categories(translation: DataFrame, name: str = DEFAULT_CATEGORY) -> DataFrame:
     """Distinct category names of the table plus the default, flagged known.
 
-    The category table is a small dimension; it is broadcast once its row
-    count is checked.
+    The planner broadcasts this small dimension where its measured size allows.
     """
     names = ensure_default_category(translation, name).select(CATEGORY).distinct()
-    return bounded_broadcast(names.withColumn("_known", F.lit(True)))
+    return names.withColumn("_known", F.lit(True))
 
 
 def repair_category_column(df: DataFrame, translation: DataFrame, col: str = CATEGORY,

@@ -129,9 +129,15 @@ def next_month_target(monthly: DataFrame, cat: str = CATEGORY) -> DataFrame:
 
 
 def monthly_base(orders: DataFrame, items: DataFrame, products: DataFrame,
-                 translation: DataFrame, payments: DataFrame) -> DataFrame:
-    """The filled monthly panel with next month's demand as target."""
+                 translation: DataFrame, payments: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """The filled monthly panel with next month's demand as target.
+
+    With ``as_of``, only months that were over by that day count, so an
+    unfinished month is neither a row nor a target.
+    """
     measures = monthly_measures(orders, items, products, translation, payments)
+    if as_of:
+        measures = measures.where(F.col("year_month") < F.lit(as_of.replace(day=1)))
     filled = fill_missing_months(measures, CATEGORY, MEASURES)
     return next_month_target(filled).select("year_month", CATEGORY, *MEASURES, "demand_next_month")
 

@@ -7,6 +7,7 @@ for whatever reads them next.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 from functools import reduce
@@ -228,13 +229,14 @@ def clean_batch(batch: dict[str, DataFrame], stored: dict[str, DataFrame]) -> di
 
 
 def monthly_increment(spark: SparkSession, stored_root: str, batch: dict[str, DataFrame],
-                      panel_path: str) -> DataFrame:
+                      panel_path: str, as_of: dt.date | None = None) -> DataFrame:
     """Append a batch's unseen keys to the warehouse and rebuild the panel.
 
     ``stored_root`` holds the warehouse tables. Orders are required in the
     batch. Each table gains only keys it does not hold yet (parents first);
     each batch is staged before it is appended, so a retried run finishes a
-    partial batch without duplicates. Returns rows before, added and after.
+    partial batch without duplicates. The panel leaves out months unfinished
+    by ``as_of``. Returns rows before, added and after.
     """
     if "orders" not in batch:
         raise ValueError("a monthly batch must contain orders")
@@ -249,7 +251,7 @@ def monthly_increment(spark: SparkSession, stored_root: str, batch: dict[str, Da
         report.append((name, before, added, before + added))
     grown = warehouse.read_warehouse(spark, stored_root)
     base = monthly_base(grown["orders"], grown["order_items"], grown["products"],
-                        grown["category_translation"], grown["order_payments"])
+                        grown["category_translation"], grown["order_payments"], as_of)
     base.write.mode("overwrite").parquet(panel_path)
     order = {"orders": 0, "order_items": 1, "customers": 2}
     report.sort(key=lambda r: order[r[0]])
@@ -257,17 +259,19 @@ def monthly_increment(spark: SparkSession, stored_root: str, batch: dict[str, Da
 
 
 def run_load(spark: SparkSession, mode: str, source_dir: str, warehouse_dir: str, panel_path: str,
-             force: bool = False) -> DataFrame:
+             force: bool = False, file_format: str = "parquet", as_of: dt.date | None = None) -> DataFrame:
     """Entry point of the loading flow. ``mode`` 'initial' (the default flow)
     fully loads the raw tables of ``source_dir``; 'monthly' appends the batch
-    found in ``source_dir``. Both end by writing the monthly panel."""
+    found in ``source_dir``. Both end by writing the monthly panel, up to the
+    last month that was over by ``as_of`` if given. ``file_format`` is that of
+    the source files: ``parquet``, or ``csv`` with a header line."""
     from stockcast.sources.tables import load_batch, load_tables
     if mode == "initial":
-        report = initial_load(load_tables(spark, source_dir), warehouse_dir, force)
+        report = initial_load(load_tables(spark, source_dir, file_format=file_format), warehouse_dir, force)
         grown = warehouse.read_warehouse(spark, warehouse_dir)
         monthly_base(grown["orders"], grown["order_items"], grown["products"], grown["category_translation"],
-                     grown["order_payments"]).write.mode("overwrite").parquet(panel_path)
+                     grown["order_payments"], as_of).write.mode("overwrite").parquet(panel_path)
         return report
     if mode == "monthly":
-        return monthly_increment(spark, warehouse_dir, load_batch(spark, source_dir), panel_path)
+        return monthly_increment(spark, warehouse_dir, load_batch(spark, source_dir, file_format=file_format), panel_path, as_of)
     raise ValueError(f"unknown load mode {mode!r}; use 'initial' or 'monthly'")

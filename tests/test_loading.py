@@ -120,3 +120,26 @@ def test_load_entry_point_runs_both_modes(spark, sf_small):
     assert inc["orders"].rows_added > 0
     assert spark.read.parquet(panel_path).count() >= before
     assert os.path.isdir(os.path.join(wh, "_profile", "orphan_counts"))
+
+
+def test_csv_drop_reads_like_parquet(spark, sf_small, tmp_path):
+    from stockcast.sources import files, tables
+    names = ["orders", "order_items", "customers"]
+    drop = tables.load_batch(spark, sf_small, {n: f"batch_{n}" for n in names})
+    files.write_csv_tables({f"batch_{n}": df for n, df in drop.items()}, str(tmp_path))
+    read = tables.load_batch(spark, str(tmp_path), file_format="csv")
+    assert set(read) == set(names)
+    for n in names:
+        assert read[n].count() == drop[n].count() and read[n].exceptAll(drop[n]).count() == 0
+
+
+def test_unfinished_month_is_no_target(spark, sf_small):
+    import datetime as dt
+    from stockcast.operators.panel import monthly_base
+    from stockcast.sources.tables import load_tables
+    t = load_tables(spark, sf_small)
+    args = [t[n] for n in ("orders", "order_items", "products", "category_translation", "order_payments")]
+    full, cut = monthly_base(*args), monthly_base(*args, as_of=dt.date(2018, 7, 20))
+    # July is unfinished, so June is the last target and May the last row.
+    assert cut.agg({"year_month": "max"}).first()[0] == dt.date(2018, 5, 1)
+    assert cut.exceptAll(full).count() == 0

@@ -54,3 +54,12 @@ def test_filled_feature_table_counts_months(spark, sf_small):
                                                           F.count_distinct("year_month").alias("m"))
     assert per_cat.where(F.col("n") != F.col("m")).count() == 0
     assert filled.count() >= panel.feature_table(demand).count()
+
+
+def test_database_table_is_replaced_and_keeps_long_text(spark, tmp_path):
+    from stockcast.sources import jdbc
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    for rows in ([("a", "x" * 5000), ("b", None)], [("c", "y" * 5000)]):
+        df = spark.createDataFrame(rows, "id string, body string")
+        jdbc.replace_table(df, url, "notes", "id")
+        assert sorted(jdbc.read_by_key_ranges(spark, url, "notes", "id", df.schema).collect()) == sorted(df.collect())
