@@ -2,7 +2,8 @@
 
 Every document is tokenised once. Its whole windows become sequences of their
 own; what is left over is packed with the rests of related documents. For
-that, rests are dealt evenly to shards, and each shard gets a BM25 inverted
+that, a tree of centres divides the rests of the whole corpus by their weighted
+terms until every group fits one shard, and each shard gets a BM25 inverted
 index over token ids. A seed document asks the index for unused neighbours,
 which fill its window in order of their score; the last one is cut where the
 window ends, and its remainder goes on as an unused document. So windows are
@@ -11,6 +12,8 @@ need no padding.
 
 Document frequencies are counted over all documents. A shard holds some
 ``SHARD_ROWS`` rests of less than one window, whatever the size of the corpus.
+The grouping is approximate: a neighbour on the other side of a border between
+two groups is not found.
 """
 
 from __future__ import annotations
@@ -28,7 +31,9 @@ from pyspark.sql import functions as F
 from stockcast.session import scratch_path
 
 SHARD_ROWS = 2_000
-QUERY_TERMS = 24
+SKETCH = 128
+BRANCHES = 256
+SAMPLE_ROWS = 8_192
 K1, B = 1.2, 0.75
 END_OF_TEXT = 1
 
@@ -55,8 +60,8 @@ def checksum(ids: np.ndarray) -> int:
 def _tokenise(docs: DataFrame, key: str, text: str, ranks: bytes, window: int) -> DataFrame:
     """Whole windows (without ids) and rests (with ids) of every document.
 
-    ``lot`` numbers rows evenly over tasks; it decides the shard, so that equal
-    keys or texts never meet in one.
+    ``lot`` is a different random number for every row. It spreads whole windows
+    and equal rests evenly over shards.
     """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
     kind = docs.schema[key].dataType.simpleString()
@@ -96,6 +101,107 @@ def document_frequencies(pieces: DataFrame, vocabulary: int) -> np.ndarray:
     return out
 
 
+def sketches(rests: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """One unit vector per rest: a random projection of its weighted terms, so that related rests lie close."""
+    axes = np.random.default_rng(11).standard_normal((len(idf), SKETCH), np.float32)
+    out = np.zeros((len(rests), SKETCH), np.float32)
+    for row, ids in enumerate(rests):
+        count = np.bincount(ids)
+        terms = np.flatnonzero(count)
+        out[row] = (idf[terms] * count[terms] * (K1 + 1) / (count[terms] + K1)).astype(np.float32) @ axes[terms]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def find_centres(rows: np.ndarray, n: int, steps: int = 10) -> np.ndarray:
+    """At most ``n`` centres of unit vectors by spherical k-means; one if all rows are alike."""
+    centres = np.unique(rows.round(3), axis=0)
+    centres = centres[np.random.default_rng(12).permutation(len(centres))[:n]]
+    for _ in range(steps):
+        nearest = (rows @ centres.T).argmax(1)
+        order = np.argsort(nearest, kind="stable")
+        sums = np.add.reduceat(rows[order], np.flatnonzero(np.diff(nearest[order], prepend=-1)))
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    return centres
+
+
+class Groups:
+    """A tree of centres; its leaves are groups of related rests."""
+
+    def __init__(self):
+        self.branches: dict[int, tuple[int, np.ndarray]] = {}  # node: its first child, and the centres of its children
+        self.size = 1
+
+    def divide(self, node: int, centres: np.ndarray) -> None:
+        self.branches[node] = self.size, centres
+        self.size += len(centres)
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf of every vector."""
+        at, todo = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        while len(todo):
+            todo = todo[np.isin(at[todo], list(self.branches))]
+            todo = todo[np.argsort(at[todo], kind="stable")]
+            for own in np.split(todo, np.flatnonzero(np.diff(at[todo])) + 1) if len(todo) else ():
+                first, centres = self.branches[int(at[own[0]])]
+                at[own] = first + (rows[own] @ centres.T).argmax(1)
+        return at
+
+
+def group_rests(vectors: DataFrame, shard_rows: int) -> tuple[Groups, dict[int, tuple[int, int]], int]:
+    """Divide ``vectors`` (``lot``, ``vector``) until groups fit a shard.
+
+    Returns the tree, each leaf's first shard and number of shards, and the
+    number of all shards. Small neighbouring leaves share a shard; a leaf has
+    several only where its rests are alike.
+    """
+    spark, groups, alike = vectors.sparkSession, Groups(), set()
+
+    def read(column) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, SKETCH)
+
+    while True:
+        tree = spark.sparkContext.broadcast(groups)
+
+        def place(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array(tree.value.leaves(read(batch.column(1)))), *batch.columns], ["leaf", "lot", "vector"])
+
+        placed = vectors.mapInArrow(place, "leaf long, lot long, vector binary")
+        sizes = {row["leaf"]: row["count"] for row in placed.groupBy("leaf").count().collect()}
+        large = {leaf: n for leaf, n in sizes.items() if n > shard_rows and leaf not in alike}
+        if not large:
+            break
+        sent = spark.sparkContext.broadcast(large)
+
+        def draw(batches):
+            for batch in batches:
+                share = np.array([SAMPLE_ROWS / sent.value[leaf] if leaf in sent.value else 0 for leaf in batch.column(0).to_pylist()])
+                chance = (batch.column(1).to_numpy().astype(np.uint64) >> np.uint64(11)) / 2**53
+                yield batch.filter(pa.array(chance < share))
+
+        def centres(table: pa.Table) -> pa.Table:
+            leaf = table["leaf"][0].as_py()
+            found = find_centres(read(table.sort_by("lot")["vector"]), min(BRANCHES, -(-2 * sent.value[leaf] // shard_rows)))
+            return pa.table({"leaf": [leaf], "centres": [found.tobytes()]})
+
+        found = placed.mapInArrow(draw, placed.schema).groupBy("leaf").applyInArrow(centres, "leaf long, centres binary").collect()
+        for row in sorted(found):
+            table = np.frombuffer(row["centres"], np.float32).reshape(-1, SKETCH)
+            if len(table) > 1:
+                groups.divide(row["leaf"], table)
+            else:
+                alike.add(row["leaf"])
+
+    shards, shard, room = {}, 0, shard_rows
+    for leaf, n in sorted(sizes.items()):
+        if n > room and room < shard_rows:
+            shard, room = shard + 1, shard_rows
+        parts = -(-n // shard_rows)
+        shards[leaf] = shard, parts
+        shard, room = (shard + parts, shard_rows) if parts > 1 else (shard, room - n)
+    return groups, shards, shard + (room < shard_rows)
+
+
 class Neighbours:
     """A BM25 inverted index over the rests of one shard."""
 
@@ -108,13 +214,12 @@ class Neighbours:
         term, self.docs = pair // len(rests), pair % len(rests)
         self.weights = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[self.docs] / lengths.mean()))
         self.starts = np.searchsorted(term, np.arange(len(idf) + 1))
-        self.idf, self.n = idf, len(rests)
+        self.n = len(rests)
 
     def ranked(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a rare term with ``ids``, best first."""
+        """Unused documents that share a term with ``ids``, best first."""
         terms = np.flatnonzero(np.bincount(ids))
-        terms = terms[np.argsort(-self.idf[terms], kind="stable")]
-        terms = terms[self.starts[terms + 1] - self.starts[terms] > 1][:QUERY_TERMS]
+        terms = terms[self.starts[terms + 1] - self.starts[terms] > 1]
         if not len(terms):
             return terms
         spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
@@ -159,7 +264,7 @@ def pack_rests(rests: list[np.ndarray], idf: np.ndarray, window: int) -> list[li
     return sequences
 
 
-def pack(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", window: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", window: int = 2048, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens, or of a smaller power of two.
 
     ``ranks`` is the path of a byte-pair vocabulary (base64 tokens and ranks).
@@ -172,7 +277,8 @@ def pack(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", w
     spark, staged = docs.sparkSession, scratch_path(docs.sparkSession, "pieces")
     _tokenise(docs, key, text, vocabulary, window).write.parquet(staged)
     pieces = spark.read.parquet(staged)
-    n = pieces.where("ids IS NOT NULL").count()
+    rests = pieces.where("ids IS NOT NULL").select("lot", "ids")
+    n = rests.count()
     frequencies = document_frequencies(pieces, len(vocabulary.splitlines()) + 1)
     idf = np.log(1 + (n - frequencies + 0.5) / (frequencies + 0.5))
     kind = docs.schema[key].dataType.simpleString()
@@ -194,9 +300,29 @@ def pack(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", w
         row, first, length, crcs, number, offset = (np.array(column, np.int64) for column in zip(*rows))
         return pa.table({key: table[key].take(row), "start": first, "length": length, "ids_crc32": crcs, "doc_tokens": table["doc_tokens"].take(row), "sequence_id": shard + number, "offset": offset})
 
-    shards = max(1, -(-n // SHARD_ROWS))
-    return (pieces.withColumn("shard", F.pmod("lot", F.lit(shards))).groupBy("shard")
-            .applyInArrow(fill, f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"))
+    def sketch(batches):
+        for batch in batches:
+            rows = sketches([np.frombuffer(value.as_buffer(), np.uint32) for value in batch.column(1)], idf)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in rows], pa.binary())], ["lot", "vector"])
+
+    vectors = scratch_path(spark, "sketches")
+    rests.mapInArrow(sketch, "lot long, vector binary").write.parquet(vectors)
+    tree, places, shards = group_rests(spark.read.parquet(vectors), shard_rows)
+    sent = spark.sparkContext.broadcast((tree, places))
+
+    def deal(batches):
+        for batch in batches:
+            lot = batch["lot"].to_numpy()
+            shard = lot % max(1, shards)
+            own = np.flatnonzero(batch["ids"].is_valid().to_numpy(zero_copy_only=False))
+            if len(own):
+                leaves = sent.value[0].leaves(sketches([np.frombuffer(batch["ids"][int(row)].as_buffer(), np.uint32) for row in own], idf))
+                first, parts = np.array([sent.value[1].get(leaf, (0, 1)) for leaf in leaves.tolist()]).T
+                shard[own] = first + lot[own] % parts
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], [*batch.schema.names, "shard"])
+
+    dealt = pieces.mapInArrow(deal, f"`{key}` {kind}, lot long, start long, crc long, doc_tokens long, ids binary, shard long")
+    return dealt.groupBy("shard").applyInArrow(fill, f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 def default_ranks() -> str:

@@ -155,6 +155,20 @@ def test_packing_round_trip(odd, empty):
     assert packing.pack(empty, ranks).count() == 0
 
 
+@pytest.mark.parametrize("shard_rows", [400, 100, 30])
+def test_related_documents_share_windows(spark, shard_rows):
+    def about(topic: int, i: int) -> str:
+        pick, letters = random.Random(1000 * topic + i), random.Random(topic)
+        own = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)]
+        return " ".join(pick.choice(own if pick.random() < 0.5 else WORDS) for _ in range(40))
+
+    docs = spark.createDataFrame([(60 * i + topic, about(topic, i)) for i in range(6) for topic in range(60)], "doc_id long, text string")
+    pieces = packing.pack(docs.repartition(3), packing.default_ranks(), window=512, shard_rows=shard_rows).toPandas()
+    pieces["topic"] = pieces.doc_id % 60
+    shares = pieces.groupby(["sequence_id", "topic"]).length.sum().groupby("sequence_id").max()
+    assert shares.sum() / pieces.length.sum() > 0.75
+
+
 def test_benchmark_items(spark, odd, empty):
     items = spark.createDataFrame([(i, made_text(200 + i, 25), made_text(300 + i, 6)) for i in range(40)] + [(99, None, None), (98, "", "")], "item_id long, text string, answer string")
     leak = lambda i: f"{made_text(200 + i, 25).upper()}! {made_text(300 + i, 6)}"
