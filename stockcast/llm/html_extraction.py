@@ -4,10 +4,11 @@ The pages of one host are merged into a style tree: its nodes are the paths of
 elements (tag and class) under which text stands, and each keeps how often
 which content occurs there. Two importances decide about a branch. The
 presentation importance comes from the elements themselves: navigation,
-footers, forms or adverts have none, an article has all. For every other
-branch the content importance counts: the entropy of its contents over the
-site's pages against that of the whole pages, which is near 0 for text that
-each page repeats and near 1 for text of its own. Low branches are removed.
+footers, forms or adverts have none, an article has all. For every branch that
+is left, inside articles too, the content importance counts: the entropy of its
+contents over the different pages that have it, against the most it could be.
+It is near 0 for text that each page repeats and near 1 for text of its own.
+Low branches are removed.
 
 Contents are counted in two steps with partial sums, so a host with a third of
 all pages is no hot spot. The table of removed branches is written out; Spark
@@ -19,7 +20,6 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -103,27 +103,25 @@ def _host(url: Column) -> Column:
 def branch_importance(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Content importance of every branch of every site: ``host``, ``path``, ``n_pages``, ``importance``.
 
-    Sites whose pages all have one content get importance 1 throughout.
+    Pages of equal content count once. A branch of one page has importance 1.
     """
     def contents(batches):
         for batch in batches:
-            seen = Counter()
+            seen = set()
             for host, body in zip(batch["host"], batch["page"]):
-                whole = {}
+                branches = {}
                 for path, _, text in text_blocks(body):
-                    whole.setdefault(path, []).append(text)
-                for path, texts in whole.items():
-                    seen[host, path, hash_text("\n".join(texts))] += 1
-                seen[host, "", hash_text(repr(sorted(whole.items())))] += 1
-            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["host", "path", "content", "n"])
+                    branches.setdefault(path, []).append(text)
+                whole = hash_text(repr(sorted(branches.items())))
+                seen.update((host, path, hash_text("\n".join(texts)), whole) for path, texts in branches.items())
+            yield pd.DataFrame(list(seen), columns=["host", "path", "content", "whole"])
 
     rows = pages.select(_host(F.col(url)).alias("host"), F.col(page).alias("page")).where("host <> '' AND page IS NOT NULL")
-    counts = rows.mapInPandas(contents, "host string, path string, content long, n long").groupBy("host", "path", "content").agg(F.sum("n").alias("n"))
+    found = rows.mapInPandas(contents, "host string, path string, content long, whole long").distinct()
+    counts = found.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
     entropy = F.log2(F.sum("n")) - F.sum(F.col("n") * F.log2("n")) / F.sum("n")
     nodes = counts.groupBy("host", "path").agg(F.sum("n").alias("n_pages"), entropy.alias("entropy"))
-    whole = nodes.where("path = ''").select("host", F.col("entropy").alias("most"))
-    return (nodes.where("path <> ''").join(whole, "host")
-            .select("host", "path", "n_pages", F.when(F.col("most") > 0, F.least(F.lit(1.0), F.col("entropy") / F.col("most"))).otherwise(1.0).alias("importance")))
+    return nodes.select("host", "path", "n_pages", F.when(F.col("n_pages") > 1, F.col("entropy") / F.log2("n_pages")).otherwise(1.0).alias("importance"))
 
 
 def hash_text(text: str) -> int:
@@ -135,9 +133,9 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", least:
     """Add the main text of every page, as lines of one block each.
 
     Text under an element of no presentation importance is left out. Where a
-    page has an article, only text inside it counts. Elsewhere branches are left
-    out whose content importance is below ``least`` on a site with at least
-    ``min_pages`` pages that have the branch. Character references are decoded
+    page has an article, only text inside it counts. Branches are left out whose
+    content importance is below ``least`` on a site with at least ``min_pages``
+    different pages that have the branch. Character references are decoded
     and white space inside a block becomes one blank. A NULL or empty page gives
     an empty text; a page without a host is judged by its elements alone.
     A column named like ``into`` is replaced.
@@ -154,7 +152,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", least:
             blocks = [b for b in text_blocks(body or "") if b[1] > 0]
             best = max((b[1] for b in blocks), default=0)
             paths = set(paths) if paths is not None else ()
-            out.append("\n".join(text for path, importance, text in blocks if importance == best and (best == 1 or path not in paths)))
+            out.append("\n".join(text for path, importance, text in blocks if importance == best and path not in paths))
         return pd.Series(out, dtype=object)
 
     kept = [c for c in pages.columns if c != into or c in (url, page)]

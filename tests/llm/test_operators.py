@@ -199,6 +199,14 @@ def test_pages(spark):
     assert got[20] == "Head\nBody bold" and got[21] == "" and got[22] == "" and got[23] == "a < b"
 
 
+def test_repeated_blocks_inside_articles(spark):
+    rare = lambda i: f"<table><tr><td>Figure {i}</table>" if i < 6 else ""
+    rows = [(i, f"http://a.example/{i}", f"<article><p>Own text {i}</p><div class=box>Read our other offers</div>{rare(i)}</article>") for i in range(200)]
+    rows += [(200 + i, "http://a.example/copy", "<article><div class=single>One page, stored often</div></article>") for i in range(9)]
+    got = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Own text 3\nFigure 3" and got[100] == "Own text 100" and got[204] == "One page, stored often"
+
+
 def test_quality_model(spark, odd, empty):
     good = [(i, made_text(i, 80) + ".") for i in range(200)]
     bad = [(1000 + i, made_text(i, 80).upper().replace(" ", "!! ")) for i in range(100)]
