@@ -4,15 +4,17 @@ The pages of one host are merged into a style tree: its nodes are the paths of
 elements (tag and class) under which text stands, and each keeps how often
 which content occurs there. Two importances decide about a branch. The
 presentation importance comes from the elements themselves: navigation,
-footers, forms or adverts have none, an article has all. For every branch that
-is left, inside articles too, the content importance counts: the entropy of its
-contents over the different pages that have it, against the most it could be.
-It is near 0 for text that each page repeats and near 1 for text of its own.
-Low branches are removed.
+footers or forms have none, an article has all, and names such as "sidebar"
+lower it. For every branch that is left, inside articles too, it is multiplied
+by the content importance: the entropy of the branch's contents over the
+different pages that have it, against the most it could be. That is near 0 for
+text that each page repeats and near 1 for text of its own. Low branches are
+removed.
 
 Contents are counted in two steps with partial sums, so a host with a third of
-all pages is no hot spot. The table of removed branches is written out; Spark
-then knows its size and joins it without moving the pages where it is small.
+all pages is no hot spot. The table of branches for which a site's contents turn
+the decision is written out; Spark then knows its size and joins it without
+moving the pages where it is small.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,21 +39,43 @@ BLOCKS = set("address article aside blockquote body center dd details dialog div
 SPACED = {"br", "td", "th", "img", "option"}
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 MAIN = {"article", "main"}
+START = (0.5, 1.0)  # outside articles, not lowered by a name
+NOWHERE = (0.0, 0.0)
+UNKNOWN = 0.5  # content importance of a branch that too few pages have
 REMOVED = {"nav", "footer", "aside", "form", "button", "select", "head", "menu", "dialog", "svg", "canvas", "object", "video", "audio"} | RAW
-REMOVED_NAMES = set("ad ads advert advertisement adverts sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs sidebar widget footer header masthead cookie cookies consent notice notification alert popup modal overlay newsletter subscribe signup login search share sharing social comment comments respond disqus related recommended copyright complementary contentinfo".split())
+LOWERED_NAMES = set("ad ads advert advertisement adverts sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs sidebar widget footer header masthead cookie cookies consent notice notification alert popup modal overlay newsletter subscribe signup login search share sharing social comment comments respond disqus related recommended copyright complementary contentinfo".split())
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, float, str]]:
-    """Blocks of text in page order: path of elements, presentation importance (0, 0.5 or 1) and text."""
-    stack: list[tuple[str, str, float]] = []  # tag, path, importance
+@lru_cache(10_000)
+def read_names(tag: str, attributes: str) -> tuple[str, float]:
+    """The element's name in paths, with numbers as 0, and its presentation importance.
+
+    That is 0.5 where a class, id or role is made of lowered names, and 0.7
+    where it only has one in it, as in "related-work".
+    """
+    names = [name for found in NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    importance = 1.0
+    for name in names:
+        lowered = [word in LOWERED_NAMES for word in re.split(r"[^a-z0-9]+", name) if word]
+        if any(lowered):
+            importance = min(importance, 0.5 if all(lowered) else 0.7)
+    return re.sub(r"\d+", "0", ".".join([tag, *names])), importance
+
+
+def text_blocks(page: str) -> Iterator[tuple[str, float, float, str]]:
+    """Blocks of text in page order: path of elements, place, presentation importance and text.
+
+    The place is 1 in an article, 0.5 outside and 0 in removed elements.
+    """
+    stack: list[tuple[str, str, tuple[float, float]]] = []  # tag, path, place and importance
     parts: list[str] = []
-    at, here = 0, ("", 0.5)
+    at, here = 0, ("", START)
 
     def block() -> Iterator[tuple[str, float, str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield *here, text
+            yield here[0], *here[1], text
 
     while True:
         match = MARKUP.search(page, at)
@@ -68,31 +93,33 @@ def text_blocks(page: str) -> Iterator[tuple[str, float, str]]:
         if match[1]:
             depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None)
             if depth is not None:
-                if any(importance != stack[depth][2] for _, _, importance in stack[depth:]) or (stack[depth - 1][2] if depth else 0.5) != stack[-1][2]:
+                if any(state != stack[depth][2] for _, _, state in stack[depth:]) or (stack[depth - 1][2] if depth else START) != stack[-1][2]:
                     yield from block()
                 del stack[depth:]
         elif tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
             at = end.start() if end else len(page)
-            stack.append((tag, "", 0.0))
-            here = ("", 0.0)
+            stack.append((tag, "", NOWHERE))
+            here = ("", NOWHERE)
             continue
         elif tag not in EMPTY:
             if tag in CLOSED_BY_NEXT:
                 depth = next((i for i in reversed(range(len(stack))) if stack[i][0] in BLOCKS or stack[i][0] == tag), None)
                 if depth is not None and stack[depth][0] == tag:
                     del stack[depth:]
-            _, path, above = stack[-1] if stack else ("", "", 0.5)
-            names = [word for found in NAMES.findall(match[3]) for word in re.split(r"[^a-z0-9]+", "".join(found).lower()) if word]
-            importance = above
-            if above and (tag in REMOVED or tag == "header" and above < 1 or tag not in {"html", "body"} and REMOVED_NAMES.intersection(names)):
-                importance = 0.0
-            elif above and tag in MAIN:
-                importance = 1.0
-            if importance != above:
+            _, path, above = stack[-1] if stack else ("", "", START)
+            name, importance = read_names(tag, match[3])
+            state = above
+            if tag in REMOVED or tag == "header" and above[0] < 1:
+                state = NOWHERE
+            elif above[0] and tag in MAIN:
+                state = (1.0, above[1] if above[0] == 1 else 1.0)
+            elif above[0] and tag not in {"html", "body"}:
+                state = (above[0], min(above[1], importance))
+            if state != above:
                 yield from block()
-            stack.append((tag, f"{path}/{'.'.join([tag, *names])}", importance))
-        here = (stack[-1][1], stack[-1][2]) if stack else ("", 0.5)
+            stack.append((tag, f"{path}/{name}", state))
+        here = (stack[-1][1], stack[-1][2]) if stack else ("", START)
     yield from block()
 
 
@@ -101,7 +128,7 @@ def _host(url: Column) -> Column:
 
 
 def branch_importance(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """Content importance of every branch of every site: ``host``, ``path``, ``n_pages``, ``importance``.
+    """Importances of every branch of every site: ``host``, ``path``, ``n_pages``, ``presentation``, ``importance`` (of its content).
 
     Pages of equal content count once. A branch of one page has importance 1.
     """
@@ -110,18 +137,18 @@ def branch_importance(pages: DataFrame, url: str = "url", page: str = "html") ->
             seen = set()
             for host, body in zip(batch["host"], batch["page"]):
                 branches = {}
-                for path, _, text in text_blocks(body):
-                    branches.setdefault(path, []).append(text)
+                for path, _, presentation, text in text_blocks(body):
+                    branches.setdefault((path, presentation), []).append(text)
                 whole = hash_text(repr(sorted(branches.items())))
-                seen.update((host, path, hash_text("\n".join(texts)), whole) for path, texts in branches.items())
-            yield pd.DataFrame(list(seen), columns=["host", "path", "content", "whole"])
+                seen.update((host, *branch, hash_text("\n".join(texts)), whole) for branch, texts in branches.items() if branch[1])
+            yield pd.DataFrame(list(seen), columns=["host", "path", "presentation", "content", "whole"])
 
     rows = pages.select(_host(F.col(url)).alias("host"), F.col(page).alias("page")).where("host <> '' AND page IS NOT NULL")
-    found = rows.mapInPandas(contents, "host string, path string, content long, whole long").distinct()
-    counts = found.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
+    found = rows.mapInPandas(contents, "host string, path string, presentation double, content long, whole long").distinct()
+    counts = found.groupBy("host", "path", "presentation", "content").agg(F.count("*").alias("n"))
     entropy = F.log2(F.sum("n")) - F.sum(F.col("n") * F.log2("n")) / F.sum("n")
-    nodes = counts.groupBy("host", "path").agg(F.sum("n").alias("n_pages"), entropy.alias("entropy"))
-    return nodes.select("host", "path", "n_pages", F.when(F.col("n_pages") > 1, F.col("entropy") / F.log2("n_pages")).otherwise(1.0).alias("importance"))
+    nodes = counts.groupBy("host", "path", "presentation").agg(F.sum("n").alias("n_pages"), entropy.alias("entropy"))
+    return nodes.select("host", "path", "n_pages", "presentation", F.when(F.col("n_pages") > 1, F.col("entropy") / F.log2("n_pages")).otherwise(1.0).alias("importance"))
 
 
 def hash_text(text: str) -> int:
@@ -134,27 +161,29 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", least:
 
     Text under an element of no presentation importance is left out. Where a
     page has an article, only text inside it counts. Branches are left out whose
-    content importance is below ``least`` on a site with at least ``min_pages``
-    different pages that have the branch. Character references are decoded
+    presentation importance times content importance is below ``least``; the
+    latter is known on sites with at least ``min_pages`` different pages that
+    have the branch, else it counts as one half. Character references are decoded
     and white space inside a block becomes one blank. A NULL or empty page gives
     an empty text; a page without a host is judged by its elements alone.
     A column named like ``into`` is replaced.
     """
     staged = scratch_path(pages.sparkSession, "branches")
-    low = branch_importance(pages, url, page).where((F.col("importance") < least) & (F.col("n_pages") >= min_pages))
-    low.groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_low")).write.parquet(staged)
-    low = pages.sparkSession.read.parquet(staged)
+    known = branch_importance(pages, url, page).where(F.col("n_pages") >= min_pages)
+    turned = known.where((F.col("presentation") * F.col("importance") < least) != (F.col("presentation") * UNKNOWN < least))
+    turned.groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_turned")).write.parquet(staged)
+    turned = pages.sparkSession.read.parquet(staged)
 
     @F.pandas_udf("string")
-    def main_text(bodies: pd.Series, removed: pd.Series) -> pd.Series:
+    def main_text(bodies: pd.Series, turned: pd.Series) -> pd.Series:
         out = []
-        for body, paths in zip(bodies, removed):
+        for body, paths in zip(bodies, turned):
             blocks = [b for b in text_blocks(body or "") if b[1] > 0]
             best = max((b[1] for b in blocks), default=0)
             paths = set(paths) if paths is not None else ()
-            out.append("\n".join(text for path, importance, text in blocks if importance == best and path not in paths))
+            out.append("\n".join(text for path, place, presentation, text in blocks if place == best and (presentation * UNKNOWN < least) == (path in paths)))
         return pd.Series(out, dtype=object)
 
     kept = [c for c in pages.columns if c != into or c in (url, page)]
-    return (pages.select(*kept, _host(F.col(url)).alias("_host")).join(low, "_host", "left")
-            .select(*[c for c in kept if c != into], main_text(F.col(page), F.col("_low")).alias(into)))
+    return (pages.select(*kept, _host(F.col(url)).alias("_host")).join(turned, "_host", "left")
+            .select(*[c for c in kept if c != into], main_text(F.col(page), F.col("_turned")).alias(into)))

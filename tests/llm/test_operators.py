@@ -207,6 +207,15 @@ def test_repeated_blocks_inside_articles(spark):
     assert got[3] == "Own text 3\nFigure 3" and got[100] == "Own text 100" and got[204] == "One page, stored often"
 
 
+def test_class_names_alone_remove_no_text(spark):
+    pages = ["<article class='post no-sidebar'><p>One</p><section id=related-work>Two</section><div class=comments>No</div></article>",
+             "<div class='sidebar'><main>Three</main></div>", "<div class='content has-sidebar'>Four</div><div class=sidebar>No</div>"]
+    rows = [(i, None, page) for i, page in enumerate(pages)]
+    rows += [(10 + i, f"http://a.example/{i}", f"<article id=post-{i}><p>Own {i}</p><div class=search>How to search, part {i}</div><div class=site-notice>Same</div></article>") for i in range(9)]
+    got = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in (0, 1, 2, 13)] == ["One\nTwo", "Three", "Four", "Own 3\nHow to search, part 3"]
+
+
 def test_quality_model(spark, odd, empty):
     good = [(i, made_text(i, 80) + ".") for i in range(200)]
     bad = [(1000 + i, made_text(i, 80).upper().replace(" ", "!! ")) for i in range(100)]
