@@ -42,8 +42,8 @@ class ItemIndex:
     block_max: np.ndarray    # term x block
     blocks: list[tuple[np.ndarray, np.ndarray]]  # per block: its terms, and term x item shares of the item's own score
     window: int              # words of the longest item
-    question: list[np.ndarray]
-    answer: list[np.ndarray]
+    question: list[tuple[int, np.ndarray]]  # words in a sequence, and the sequences
+    answer: list[tuple[int, np.ndarray]]
 
 
 def _hashed(texts: list[str | None]) -> list[np.ndarray]:
@@ -77,7 +77,7 @@ def build_index(ids: list, questions: list[str | None], answers: list[str | None
         table = np.zeros((len(held), BLOCK_ITEMS), np.float32)
         table[place, item[own] % BLOCK_ITEMS] = weights[own]
         blocks.append((held, table))
-    sequences = lambda hashes: np.unique(shingles(hashes, SEQUENCE))
+    sequences = lambda hashes: (min(len(hashes), SEQUENCE), np.unique(shingles(hashes, SEQUENCE)))
     return ItemIndex([i for i, _, _ in rows], terms, block_max, blocks,
                      int(lengths.max()), [sequences(q) for _, q, _ in rows], [sequences(a) for _, _, a in rows])
 
@@ -128,16 +128,17 @@ def find_items(docs: DataFrame, index: ItemIndex | None, text: str = "text", thr
 
     A match has the item's place in the index, its BM25 share, the share of
     its question's and answer's four-word sequences found in the text (both
-    must reach ``overlap``; a missing part counts as found) and the first word
-    of the best passage. Case and punctuation do not count. NULL and empty
+    must reach ``overlap``; a part of fewer words is one sequence, a missing
+    part counts as found) and the first word of the best passage. Case and punctuation do not count. NULL and empty
     texts have no match. A column named like ``into`` is replaced.
     """
     rows = docs.drop(into) if into != text else docs
     named = rows.schema.fields
     kind = pa.list_(pa.struct([("item", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64()), ("first_word", pa.int64())]))
 
-    def share(part: np.ndarray, held: np.ndarray) -> float:
-        return float(np.isin(part, held).mean()) if len(part) else 1.0
+    def share(part: tuple[int, np.ndarray], passage: np.ndarray) -> float:
+        size, sequences = part
+        return float(np.isin(sequences, shingles(passage, size)).mean()) if size else 1.0
 
     def search(batches):
         for batch in batches:
@@ -147,8 +148,8 @@ def find_items(docs: DataFrame, index: ItemIndex | None, text: str = "text", thr
                 best: dict[tuple[int, int], tuple[float, float, float, float, int]] = {}
                 for row, item, score, first in _retrieve(index, body.hashes, body.rows, threshold):
                     opens = body.rows[row] + first
-                    held = shingles(body.hashes[opens:min(opens + 2 * index.window, body.rows[row + 1])], SEQUENCE)
-                    asked, told = share(index.question[item], held), share(index.answer[item], held)
+                    passage = body.hashes[opens:min(opens + 2 * index.window, body.rows[row + 1])]
+                    asked, told = share(index.question[item], passage), share(index.answer[item], passage)
                     if min(asked, told) >= overlap:
                         best[row, item] = max(best.get((row, item), (0.0,)), (min(asked, told), score, asked, told, first))
                 for (row, item), (_, score, asked, told, first) in sorted(best.items()):

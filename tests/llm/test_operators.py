@@ -180,6 +180,13 @@ def test_benchmark_items(spark, odd, empty):
     assert decontamination.match_items(odd, items.limit(0)).count() == 0 and decontamination.match_items(empty, items).count() == 0
 
 
+def test_short_answers(spark):
+    items = spark.createDataFrame([(1, made_text(401, 12), "Paris"), (2, made_text(402, 12), "in 1912"), (3, "Mount Kenya", None)], "item_id long, text string, answer string")
+    texts = [f"{made_text(8, 50)} {made_text(401, 12)}? Paris. {made_text(9, 50)}", f"{made_text(402, 12)}: in 1912", f"{made_text(402, 12)}: 1912 in", "On mount Kenya, at noon", made_text(401, 12)]
+    found = decontamination.match_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items, answer="answer")
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 2), (3, 3)}
+
+
 def test_ring(spark, odd, empty):
     docs = spark.range(3001).selectExpr("id doc_id", "cast(id as string) text")
     placed = sharding.shard_rows(docs, 16).toPandas()
