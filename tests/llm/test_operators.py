@@ -75,6 +75,14 @@ def test_license_templates(spark, odd, empty):
     assert license_scan.scan_licenses(odd).count() == len(ODD) and license_scan.scan_licenses(empty).count() == 0
 
 
+def test_whole_license_wording(spark):
+    full = license_scan.TEMPLATES["mit"].replace("[including the next paragraph] ", "").replace("(noninfringement|non infringement)", "non-infringement").replace("{12}", "the authors or copyright holders")
+    lesser = "free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    texts = [full, full.replace("tort or otherwise", "tort"), full[:full.index("in no event")], "Licensed under the MIT License.", lesser, "Available under the Apache License 2.0"]
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["mit", "", "", "mit-notice", "gpl,gpl-notice", "apache-2.0"]
+
+
 def test_lines_of_many_batches(spark, odd, empty):
     rows = [(i, f"  Shared Line\t\nown {i}\n\n{'pair' if i < 2 else 'single ' + str(i)}") for i in range(6)] + [(9, None), (10, "shared line")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
