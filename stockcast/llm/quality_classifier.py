@@ -5,8 +5,9 @@ A logistic model over surface features minimises the non-negative unbiased
 risk: the share of good text in the unlabelled part, the class prior, is taken
 out of its loss, and steps that would make the estimated loss on bad text
 negative are turned back. Features are computed where the documents lie; only
-the feature rows of some ``SAMPLE_ROWS`` documents, picked by a hash, come
-together for the fit.
+the feature rows of some ``SAMPLE_ROWS`` documents and ``POSITIVE_ROWS``
+positives, picked by a hash, come together for the fit. Positives are drawn on
+their own, so a few among many documents are all used.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.textscan import Chunk, chunks, words
+from stockcast.session import scratch_path
 
 SAMPLE_ROWS = 60_000
+POSITIVE_ROWS = 20_000
 
 _BYTES = np.arange(256)
 CLASSES = {
@@ -103,22 +106,29 @@ def with_features(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key), F.col(text)).mapInArrow(compute, f"`{key}` {docs.schema[key].dataType.simpleString()}, features array<double>")
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
+def _drawn(key: str, rows: int, n: int) -> Column:
+    """Whether a key is among some ``rows`` of ``n``, by its hash."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(min(1.0, rows / max(1, n)) * (1 << 40))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample_rows: int = SAMPLE_ROWS, positive_rows: int = POSITIVE_ROWS) -> QualityModel | None:
     """Learn from ``docs`` as unlabelled text and those with label 1 as positives.
 
-    The class prior is the share of label 1 among the labels of ``docs``. The
-    fit uses about ``sample_rows`` documents, or all if there are fewer, chosen
-    by a hash of the key. None when none of them has label 1.
+    The class prior is the share of label 1 among all labels of ``docs``. The
+    fit uses about ``sample_rows`` of all documents and ``positive_rows`` of
+    those with label 1, or all if there are fewer, chosen by a hash of the key.
+    None when no document has label 1.
     """
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    known = labels.select(key, F.col(label).cast("int").alias("_label"))
-    rows = with_features(chosen, key, text).join(known, key, "left").select("features", "_label").toPandas()
-    good = (rows["_label"] == 1).to_numpy()
-    if not good.any():
+    known = labels.select(key, F.col(label).cast("int").alias("_label")).where("_label IS NOT NULL").join(docs.select(key), key, "left_semi")
+    n_known, n_good = known.agg(F.count("*"), F.count_if(F.col("_label") == 1)).first()
+    if not n_good:
         return None
-    table = np.stack(rows["features"].to_list())
-    return fit(table[good], table, float(good.sum() / rows["_label"].notna().sum()))
+    staged = scratch_path(docs.sparkSession, "positives")  # written out, so that Spark knows how small it is
+    known.where("_label = 1").where(_drawn(key, positive_rows, n_good)).select(key).write.parquet(staged)
+    positive = docs.join(docs.sparkSession.read.parquet(staged), key, "left_semi")
+    unlabelled = docs.where(_drawn(key, sample_rows, docs.count()))
+    good, table = (np.array(with_features(rows, key, text).select("features").toPandas()["features"].to_list()).reshape(-1, len(FEATURES)) for rows in (positive, unlabelled))
+    return fit(good, table, n_good / n_known)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:

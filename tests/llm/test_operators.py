@@ -241,3 +241,14 @@ def test_quality_model(spark, odd, empty):
     assert ((scored.score >= 0.7) == (scored.doc_id < 1000)).mean() > 0.97
     assert quality_classifier.score_quality(odd, model).where("score between 0 and 1").count() == len(ODD)
     assert quality_classifier.fit_quality(empty, labels) is None
+
+
+def test_few_labels_among_many_documents(spark):
+    good = [(i, made_text(i, 80) + ".") for i in range(2000)]
+    bad = [(5000 + i, made_text(i, 80).upper().replace(" ", "!! ")) for i in range(1000)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(12)] + [(5000 + i, 0) for i in range(6)] + [(9999, 0)], "doc_id long, quality int")
+    model = quality_classifier.fit_quality(docs, labels, sample_rows=150)
+    assert model.prior == 12 / 18
+    scored = quality_classifier.score_quality(docs, model).toPandas()
+    assert ((scored.score >= 0.5) == (scored.doc_id < 5000)).mean() > 0.97
