@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm import (decontamination, html_extraction, jaccard_join, language_id, license_scan, line_dedup, packing, quality_classifier,
-                           repetition, sharding)
+from stockcast.llm import (centroid_clustering, decontamination, hard_negatives, html_extraction, jaccard_join, language_id, license_scan, line_dedup,
+                           nearest_neighbours, packing, quality_classifier, repetition, sharding, vectors)
 from stockcast.session import scratch_path
 
 
@@ -90,3 +90,31 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word sequences."""
     return jaccard_join.link_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one among all vectors."""
+    table = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    index = nearest_neighbours.build_index(table)
+    if index is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    queries = index.rows.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector"))
+    return nearest_neighbours.nearest(index, queries, 20)
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after some labels are shifted.
+
+    Components count in steps of 1/256. Every seventh label is moved on by one,
+    so that the search also meets rows whose label does not fit their place.
+    """
+    table = _table(spark, data_dir, "embeddings").where(vectors.whole("embedding", 64))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table.select("vec_id", label.alias("label"), vectors.integers("embedding", 256).alias("vector"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors in 40 clusters, their components in steps of 1/256."""
+    table = _table(spark, data_dir, "embeddings").where(vectors.whole("embedding", 64))
+    return centroid_clustering.cluster(table.select("vec_id", vectors.integers("embedding", 256).alias("vector")))
