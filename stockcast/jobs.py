@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.text import clean_code
-from stockcast.operators import (arima, cleaning, master, naive, panel, profile, quality, reports, selection,
-                                 trees)
+from stockcast.operators import (arima, cleaning, logistics, master, naive, panel, profile, quality, reports,
+                                 revisions, selection, trees)
 from stockcast.operators import features as features_ops
 from stockcast.operators.cleaning import CATEGORY
-from stockcast.plans import boosted, forecast, loading, monthly_drop
+from stockcast.plans import boosted, forecast, loading, monthly_drop, monthly_forecast
 from stockcast.session import scratch_path, work_root
 from stockcast.sources import batch as batch_checks
 from stockcast.sources import jdbc, schemas, warehouse
 from stockcast.sources.files import json_summary, parquet_stage
-from stockcast.sources.tables import BATCH_FILES, load_batch, load_tables, table_path
+from stockcast.sources.tables import BATCH_FILES, empty_table, load_batch, load_tables, table_path
 from stockcast.streaming import ingest
 
 PANEL_TABLES = ["orders", "order_items", "products", "category_translation", "order_payments"]
@@ -413,8 +413,9 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which expected tables a monthly batch holds, with their shapes."""
-    return batch_checks.validate_batch(load_batch(spark, data_dir), mode="monthly")
+    """Which expected tables a batch of orders, items and customers holds, with their shapes."""
+    sent = {name: BATCH_FILES[name] for name in loading.INCREMENT_KEYS}
+    return batch_checks.validate_batch(load_batch(spark, data_dir, sent), mode="monthly")
 
 
 def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,6 +452,59 @@ def apply_monthly_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_drop.apply_monthly_drop(spark, root, load_batch(spark, data_dir), scratch_path(spark, "monthly_base"))
 
 
+def demand_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past demand per month and category before and after the monthly batch."""
+    t = load_tables(spark, data_dir, ["orders", "order_items", "products", "category_translation"])
+    batch = _batch(spark, data_dir, ["orders", "order_items"])
+    return revisions.demand_revisions(t["orders"], t["order_items"], batch["orders"], batch["order_items"], t["products"], t["category_translation"])
+
+
+def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the new rows of the monthly batch differ from the stored ones, feature by feature."""
+    batch = _batch(spark, data_dir, ["orders", "order_items", "order_payments", "customers"])
+    return revisions.batch_drift(load_tables(spark, data_dir, [*batch, "products", "category_translation"]), batch)
+
+
+def _batch(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    """The named batch tables; absent ones are empty."""
+    found = load_batch(spark, data_dir, {name: BATCH_FILES[name] for name in names})
+    return {name: found[name] if name in found else empty_table(spark, name) for name in names}
+
+
+# --- logistics -------------------------------------------------------------------------
+
+def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, freight, delivery time and lateness per seller state and customer state."""
+    t = load_tables(spark, data_dir, ["orders", "order_items", "customers", "sellers", "geolocation"])
+    return logistics.delivery_lanes(t["orders"], t["order_items"], t["customers"], t["sellers"], t["geolocation"])
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of each order bought in 2018 to arrive late, learned from the orders before."""
+    return logistics.late_delivery_risk(_raw(spark, data_dir), scratch_path(spark, "late_delivery_risk"))
+
+
+# --- the monthly run -------------------------------------------------------------------
+
+def _monthly_run(spark: SparkSession, data_dir: str) -> monthly_forecast.MonthlyRun:
+    return monthly_forecast.load_to_forecast(spark, data_dir, scratch_path(spark, "monthly_run"))
+
+
+def load_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw tables to next month's forecast per category, as of the last complete month."""
+    return _monthly_run(spark, data_dir).forecast
+
+
+def product_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's orders per product, from the forecasts of their categories."""
+    return monthly_forecast.product_demand_plan(_monthly_run(spark, data_dir))
+
+
+def stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock to hold per category next month, so that nine months in ten end without a stockout."""
+    return monthly_forecast.stock_targets(_monthly_run(spark, data_dir))
+
+
 # --- ARIMA and champion selection --------------------------------------------------
 
 def _run(spark: SparkSession, data_dir: str) -> forecast.ForecastRun:

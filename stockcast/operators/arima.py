@@ -239,7 +239,7 @@ FINAL_SCHEMA = T.StructType([
 ])
 
 
-def _final_batches():
+def _final_batches(log: bool = False):
     def run(batches):
         for pdf in batches:
             out = []
@@ -251,11 +251,12 @@ def _final_batches():
                 nxt = dt.date(last.year + (last.month // 12), last.month % 12 + 1, 1)
                 if len(y) > len(demand):
                     last, nxt = nxt, dt.date(nxt.year + (nxt.month // 12), nxt.month % 12 + 1, 1)
-                model = arima_kernel.fit(y, row.p, row.d, row.q)
+                model = arima_kernel.fit(np.log1p(np.maximum(y, 0.0)) if log else y, row.p, row.d, row.q)
                 if model is None:
                     continue
                 params = model.named_params()
                 fc = float(arima_kernel.forecast(model, 1)[0])
+                fc = float(np.expm1(fc)) if log else fc
                 out.append((row.category, f"ARIMA({row.p},{row.d},{row.q})", row.p, row.d, row.q, len(y),
                             [k for k, _ in params], [float(v) for _, v in params], last, nxt,
                             fc if np.isfinite(fc) else None))
@@ -263,13 +264,14 @@ def _final_batches():
     return run
 
 
-def final_fit(split_panel: DataFrame, best: DataFrame, cat: str = CATEGORY) -> DataFrame:
+def final_fit(split_panel: DataFrame, best: DataFrame, cat: str = CATEGORY, log: bool = False) -> DataFrame:
     """Refit each category's best order on its whole series (including the
-    last known target) and forecast the month beyond the data."""
+    last known target) and forecast the month beyond the data. With ``log``
+    the coefficients are those of log(1 + demand); forecasts are in orders."""
     series = series_table(split_panel, cat)
     n = int(split_panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = series.join(best.select("category", "p", "d", "q"), "category").repartition(n, "category", "p", "d", "q")
-    return tasks.mapInPandas(_final_batches(), FINAL_SCHEMA)
+    return tasks.mapInPandas(_final_batches(log), FINAL_SCHEMA)
 
 
 def coefficient_importance(final: DataFrame) -> DataFrame:

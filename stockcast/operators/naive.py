@@ -62,6 +62,15 @@ def naive_forecasts(base: DataFrame, rules: list[str] | None = None,
             .select("year_month", cat, "model", "dataset", "actual", "prediction"))
 
 
+def latest_forecasts(series: DataFrame, cat: str = CATEGORY) -> DataFrame:
+    """Each rule's forecast for the month after a category's last one in ``series``."""
+    exprs = rule_columns(cat)
+    wide = series.select("year_month", cat, *[exprs[r].alias(r) for r in RULES])
+    last = wide.groupBy(F.col(cat).alias("category")).agg(F.max_by(F.struct("year_month", *RULES), "year_month").alias("r"))
+    return (last.select("category", F.add_months("r.year_month", 1).alias("forecast_month"), *[F.col(f"r.{r}") for r in RULES])
+            .unpivot(["category", "forecast_month"], RULES, "model", "forecast"))
+
+
 def evaluate_predictions(preds: DataFrame, by: list[str]) -> DataFrame:
     """MAE, RMSE and MAPE per group, over pairs with both values present;
     groups without a pair are left out."""

@@ -94,9 +94,9 @@ def monthly_measures(orders: DataFrame, items: DataFrame, products: DataFrame,
 
 
 def fill_missing_months(monthly: DataFrame, cat: str = CATEGORY,
-                        measures: list[str] | None = None) -> DataFrame:
-    """Every category gets every month from the overall first to last month;
-    absent cells are 0 in every measure.
+                        measures: list[str] | None = None, until: dt.date | None = None) -> DataFrame:
+    """Every category gets every month from the overall first to last month,
+    or to the month ``until``; absent cells are 0 in every measure.
 
     The cells are checkpointed first, so the facts behind them are scanned once.
     They are then grouped per category into a month -> measures map (a category
@@ -108,6 +108,7 @@ def fill_missing_months(monthly: DataFrame, cat: str = CATEGORY,
     measures = measures or [c for c in monthly.columns if c not in ("year_month", cat)]
     cells = cut_lineage(monthly)
     first, last = (cells.agg(edge("year_month").alias("m")).scalar() for edge in (F.min, F.max))
+    last = F.lit(until) if until else last
     per_cat = (cells.groupBy(cat)
                .agg(F.map_from_entries(F.collect_list(F.struct("year_month", F.struct(*measures)))).alias("_cells"))
                .withColumn("_months", F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))

@@ -33,6 +33,7 @@ class ForecastRun:
     train_end: dt.date = panel.TRAIN_END
     val_end: dt.date = panel.VAL_END
     categories: list[str] | None = None
+    log: bool = False  # fit ARIMA orders to log(1 + demand)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
     @cached_property
@@ -55,7 +56,7 @@ class ForecastRun:
 
     @cached_property
     def rolling_raw(self) -> DataFrame:
-        return cut_lineage(arima.rolling_forecasts_raw(self.split_panel))
+        return cut_lineage(arima.rolling_forecasts_raw(self.split_panel, log=self.log))
 
     @cached_property
     def rolling(self) -> DataFrame:
@@ -87,7 +88,7 @@ class ForecastRun:
 
     @cached_property
     def final_fit(self) -> DataFrame:
-        return arima.final_fit(self.split_panel, self.best_arima)
+        return arima.final_fit(self.split_panel, self.best_arima, log=self.log)
 
     def next_month_forecast(self) -> DataFrame:
         """Each category's forecast for the first month beyond the data, made
@@ -145,15 +146,7 @@ def next_month_forecast(base: DataFrame, champions: DataFrame, final: DataFrame,
 
     A naive winner applies its rule at the last known month; an ARIMA winner
     uses its order refitted on the whole known series."""
-    series = known_series(base, cat)
-    rules = naive.rule_columns(cat)
-    wide = series.select("year_month", cat, *[rules[r].alias(r) for r in naive.RULES])
-    last = (wide.groupBy(F.col(cat).alias("category"))
-            .agg(F.max_by(F.struct(*naive.RULES), "year_month").alias("r"), F.max("year_month").alias("m")))
-    rule_fc = last.select("category", F.add_months("m", 1).alias("forecast_month"),
-                          F.explode(F.map_from_arrays(F.array(*[F.lit(r) for r in naive.RULES]),
-                                                      F.array(*[F.col(f"r.{r}") for r in naive.RULES])))
-                          .alias("model", "forecast"))
+    rule_fc = naive.latest_forecasts(known_series(base, cat), cat)
     win = champions.where(F.col("selected")).select("category", "model_family", "model")
     naive_part = win.where(F.col("model_family") == "naive").join(rule_fc, ["category", "model"])
     arima_part = (win.where(F.col("model_family") == "arima")
@@ -251,7 +244,8 @@ def log_run(spark: SparkSession, log_path: str, run_id: str, params: dict[str, o
 
 def model_table(run: ForecastRun) -> DataFrame:
     """One row per category: chosen family and model, ARIMA order and
-    coefficients (from the final fit), scores and split dates."""
+    coefficients (from the final fit), whether they are of log(1 + demand),
+    scores and split dates."""
     win = run.champions.where(F.col("selected"))
     coefs = run.final_fit.select("category", "p", "d", "q", "terms", "coefficients", "forecast_month", "forecast")
     out = win.join(coefs, "category", "left")
@@ -262,6 +256,7 @@ def model_table(run: ForecastRun) -> DataFrame:
         F.when(is_arima, F.col("q")).alias("q"),
         F.when(is_arima, F.col("terms")).alias("terms"),
         F.when(is_arima, F.col("coefficients")).alias("coefficients"),
+        (is_arima & F.lit(run.log)).alias("log"),
         "validation_mae", "backtest_mae", "selection_score",
         F.lit(run.train_end).alias("train_end"), F.lit(run.val_end).alias("val_end"),
         F.lit(run.run_id).alias("run_id"))

@@ -18,7 +18,7 @@ from stockcast.operators import cleaning
 from stockcast.operators.panel import monthly_base
 from stockcast.session import scratch_path
 from stockcast.sources import schemas, warehouse
-from stockcast.sources.tables import empty_table
+from stockcast.sources.tables import empty_table, exists
 
 # What names a row of each table, and the tables its references lead to.
 KEYS = {
@@ -73,7 +73,7 @@ def apply_monthly_drop(spark: SparkSession, root: str, batch: dict[str, DataFram
     """Grow the nine tables under ``root`` by a drop and rebuild the monthly panel.
 
     Returns per table the rows before, added, rejected (new keys of which every
-    row lacks a parent) and after. Rejected rows are written under
+    row lacks a parent) and after. Rejected rows are kept under
     ``_rejected``. Repeating a drop adds nothing.
     """
     stored = warehouse.read_warehouse(spark, root)
@@ -88,7 +88,8 @@ def apply_monthly_drop(spark: SparkSession, root: str, batch: dict[str, DataFram
             key = KEYS[parent][0]
             there = stored[parent].select(key).unionByName(added[parent].select(key))
             whole = whole.join(there.select(F.col(key).alias(column)), column, "left_semi")
-        whole.dropDuplicates(keys).select(*stored[name].columns).write.parquet(os.path.join(staging, name))
+        typed = [F.col(field.name).cast(field.dataType) for field in stored[name].schema]
+        whole.dropDuplicates(keys).select(*typed).write.parquet(os.path.join(staging, name))
         added[name] = spark.read.parquet(os.path.join(staging, name))
         held_back = _lacking(new, added[name], keys)
         rejected = os.path.join(staging, "_rejected", name)
@@ -96,7 +97,10 @@ def apply_monthly_drop(spark: SparkSession, root: str, batch: dict[str, DataFram
         report.append((name, stored[name].count(), added[name].count(), spark.read.parquet(rejected).select(*keys).distinct().count()))
     for name in schemas.LOAD_ORDER:
         added[name].write.mode("append").parquet(warehouse.table_dir(root, name))
-        spark.read.parquet(os.path.join(staging, "_rejected", name)).write.mode("append").parquet(os.path.join(root, "_rejected", name))
+        held_back, kept = spark.read.parquet(os.path.join(staging, "_rejected", name)).distinct(), os.path.join(root, "_rejected", name)
+        if exists(spark, kept):
+            held_back = _lacking(held_back, spark.read.parquet(kept), held_back.columns)
+        held_back.write.mode("append").parquet(kept)
     grown = warehouse.read_warehouse(spark, root)
     monthly_base(grown["orders"], grown["order_items"], grown["products"], grown["category_translation"],
                  grown["order_payments"]).write.mode("overwrite").parquet(panel_path)

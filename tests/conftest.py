@@ -14,7 +14,7 @@ from stockcast.session import build_session, ensure_checkpoint_dir
 RAW_TABLES = [
     "store_orders", "order_items", "order_payments", "order_reviews", "customers", "sellers",
     "products", "geolocation", "category_translation", "batch_orders", "batch_order_items",
-    "batch_customers",
+    "batch_customers", "batch_order_payments",
 ]
 
 
