@@ -19,7 +19,7 @@ from stockcast.operators import (arima, cleaning, logistics, master, naive, pane
                                  revisions, selection, trees)
 from stockcast.operators import features as features_ops
 from stockcast.operators.cleaning import CATEGORY
-from stockcast.plans import boosted, forecast, loading, monthly_drop, monthly_forecast
+from stockcast.plans import boosted, forecast, loading, monthly_drop, monthly_forecast, order_updates
 from stockcast.session import scratch_path, work_root
 from stockcast.sources import batch as batch_checks
 from stockcast.sources import jdbc, schemas, warehouse
@@ -426,7 +426,7 @@ def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = load_batch(spark, data_dir)
     root = scratch_path(spark, "items_store")
     warehouse.write_tables({"order_items": stored_items}, root, ["order_items"])
-    stored = spark.read.parquet(warehouse.table_dir(root, "order_items"))
+    stored = spark.read.parquet(warehouse.table_dir(spark, root, "order_items"))
     new_rows = warehouse.append_new_rows(stored, batch["order_items"], ["order_id", "order_item_id"])
     staging = scratch_path(spark, "items_new")
     added = warehouse.append_to_table(spark, new_rows, root, "order_items", staging)
@@ -471,6 +471,14 @@ def _batch(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, Da
     return {name: found[name] if name in found else empty_table(spark, name) for name in names}
 
 
+def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of the stored orders up to date with the monthly batch."""
+    root = scratch_path(spark, "warehouse")
+    warehouse.write_tables(load_tables(spark, data_dir, PANEL_TABLES), root)
+    sent = load_batch(spark, data_dir, {"orders": BATCH_FILES["orders"]})
+    return order_updates.merge_order_updates(spark, root, sent, scratch_path(spark, "monthly_base"))
+
+
 # --- logistics -------------------------------------------------------------------------
 
 def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:

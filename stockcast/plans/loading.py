@@ -172,10 +172,11 @@ def profile_raw(raw: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
 
 
 def initial_load(raw: dict[str, DataFrame], target: str, force: bool = False) -> DataFrame:
-    """Full load: check that all nine tables are present, profile them,
-    clean them, pass the gate, and replace the warehouse tables (parents
-    first). Skipped when the warehouse's orders already hold rows, unless
-    forced. Returns rows written per table."""
+    """Full load: check that all nine tables are present, clean them into new
+    copies, pass the gate on those, profile the raw tables, and switch the
+    warehouse to the new copies. Until then the old tables stay in use, also
+    when a load breaks off. Skipped when the warehouse's orders already hold
+    rows, unless forced. Returns rows written per table."""
     spark = next(iter(raw.values())).sparkSession
     missing = [n for n in schemas.RAW_SCHEMAS if n not in raw]
     if missing:
@@ -183,11 +184,12 @@ def initial_load(raw: dict[str, DataFrame], target: str, force: bool = False) ->
     if warehouse.is_loaded(spark, target) and not force:
         rows = [(n, 0, True) for n in REPORT_ORDER]
     else:
-        result = clean_dataset(raw)
-        quality_gate(result.tables)
+        folder = warehouse.stage_version(clean_dataset(raw).tables, target)
+        cleaned = warehouse.read_warehouse(spark, os.path.join(target, folder))
+        quality_gate(cleaned)
         profile_raw(raw, os.path.join(target, "_profile"))
-        written = warehouse.write_tables(result.tables, target)
-        rows = [(n, written[n], False) for n in REPORT_ORDER]
+        warehouse.switch_version(spark, target, folder, list(cleaned))
+        rows = [(n, cleaned[n].count(), False) for n in REPORT_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, skipped boolean")
 
 

@@ -96,7 +96,7 @@ def apply_monthly_drop(spark: SparkSession, root: str, batch: dict[str, DataFram
         held_back.write.parquet(rejected)
         report.append((name, stored[name].count(), added[name].count(), spark.read.parquet(rejected).select(*keys).distinct().count()))
     for name in schemas.LOAD_ORDER:
-        added[name].write.mode("append").parquet(warehouse.table_dir(root, name))
+        added[name].write.mode("append").parquet(warehouse.table_dir(spark, root, name))
         held_back, kept = spark.read.parquet(os.path.join(staging, "_rejected", name)).distinct(), os.path.join(root, "_rejected", name)
         if exists(spark, kept):
             held_back = _lacking(held_back, spark.read.parquet(kept), held_back.columns)

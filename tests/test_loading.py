@@ -8,6 +8,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from stockcast import jobs
@@ -79,6 +81,20 @@ def test_initial_load_skips_when_loaded(spark, sf_small):
     assert all(forced[n].rows_written == first[n].rows_written for n in first)
 
 
+def test_broken_load_leaves_the_old_tables(spark, sf_small):
+    raw = load_tables(spark, sf_small)
+    target = tempfile.mkdtemp(prefix="stockcast-load-")
+    loading.initial_load(raw, target)
+    before = {name: _rows(df) for name, df in warehouse.read_warehouse(spark, target).items()}
+    fails = raw["order_reviews"].withColumn("review_score", F.raise_error(F.lit("made to fail")).cast("int"))  # after most tables are written
+    orphans = raw["customers"].limit(1)
+    for name, table in (("order_reviews", fails), ("customers", orphans)):
+        with pytest.raises(Exception):
+            loading.initial_load({**raw, name: table}, target, force=True)
+        assert {name: _rows(df) for name, df in warehouse.read_warehouse(spark, target).items()} == before
+    assert warehouse.is_loaded(spark, target)
+
+
 def test_stream_ingest_survives_restart_and_replay(spark, sf_small):
     root = tempfile.mkdtemp(prefix="stockcast-stream-")
     table, landing = os.path.join(root, "orders"), os.path.join(root, "landing")
