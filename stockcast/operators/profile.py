@@ -1,10 +1,10 @@
 """Exploratory profiles: summaries, histograms, densities, box plots,
 correlations, rankings and trends.
 
-Quantiles use Spark's exact ``percentile``, whose buffer is a map from value
-to count (so memory follows distinct values, and partial aggregation merges
-maps map-side); ``percentile_approx`` variants bound memory by accuracy
-instead. Fact rows are pre-aggregated on the narrowest key before any join.
+Quantiles of whole columns are exact: values are counted, the counts dealt out
+by ranges, and running totals show which ranges hold the wanted ranks, so no
+task ever holds a column. ``percentile_approx`` variants save that work where
+an error is allowed. Fact rows are pre-aggregated on the narrowest key before any join.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stockcast.functions.dates import month_start
 from stockcast.functions.metrics import pearson
 from stockcast.operators.cleaning import CATEGORY
+from stockcast.session import cut_lineage
 from stockcast.sources.schemas import PRODUCT_MEASURES
 
 
@@ -37,15 +38,43 @@ def _every_column(found: DataFrame, names: list[str]) -> DataFrame:
     return listed.join(found, "column_name", "left")
 
 
+def value_ranges(values: DataFrame) -> DataFrame:
+    """How often each ``v`` of a ``column_name`` occurs (``times``), in order over the partitions ``part``."""
+    counts = values.groupBy("column_name", "v").agg(F.count("*").alias("times"))
+    return cut_lineage(counts.repartitionByRange("column_name", "v").withColumn("part", F.spark_partition_id()))
+
+
+def quantiles(ranges: DataFrame, wanted: dict[str, float]) -> DataFrame:
+    """``n`` and the named quantiles of each column, from its :func:`value_ranges`.
+
+    A quantile between two ranks is interpolated. Totals of the ranges come
+    first; only ranges that hold a wanted rank are then put in order.
+    """
+    parts = ranges.groupBy("column_name", "part").agg(F.sum("times").alias("held"))
+    before = F.sum("held").over(Window.partitionBy("column_name").orderBy("part")) - F.col("held")
+    parts = parts.select("*", before.alias("before"), F.sum("held").over(Window.partitionBy("column_name")).alias("n"))
+    places = {name: F.lit(share) * (F.col("n") - 1) for name, share in wanted.items()}
+    ranks = {name: (F.floor(place), F.ceil(place)) for name, place in places.items()}
+    here = reduce(Column.__or__, [(rank >= F.col("before")) & (rank < F.col("before") + F.col("held")) for pair in ranks.values() for rank in pair])
+    upto = F.col("before") + F.sum("times").over(Window.partitionBy("column_name", "part").orderBy("v"))
+    ordered = ranges.join(F.broadcast(parts.where(here)), ["column_name", "part"]).withColumn("upto", upto)  # a few ranges a column
+
+    def value(rank: Column) -> Column:
+        return F.min(F.when(F.col("upto") > rank, F.col("v")))
+
+    found = ordered.groupBy("column_name", "n").agg(*[value(rank).alias(f"{name}_{side}") for name, pair in ranks.items() for side, rank in zip(("low", "high"), pair)])
+    between = {name: (1 - (place - F.floor(place))) * F.col(f"{name}_low") + (place - F.floor(place)) * F.col(f"{name}_high") for name, place in places.items()}
+    return found.select("column_name", "n", *[column.alias(name) for name, column in between.items()])
+
+
 def describe_columns(df: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of number columns;
     count, distinct count, most frequent value (ties to the smallest) and its
     frequency of text columns. A column without values has a row with count 0."""
-    num = (_values(df, numbers).groupBy("column_name")
-           .agg(F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-                F.min("v").alias("min"),
-                F.percentile("v", 0.25).alias("p25"), F.percentile("v", 0.5).alias("p50"),
-                F.percentile("v", 0.75).alias("p75"), F.max("v").alias("max")))
+    values = _values(df, numbers)
+    num = (values.groupBy("column_name")
+           .agg(F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+           .join(quantiles(value_ranges(values), {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n"), "column_name"))
     text_long = (df.select(*texts).unpivot([], texts, "column_name", "t").where(F.col("t").isNotNull())
                  .groupBy("column_name", "t").agg(F.count("*").alias("freq")))
     txt = (text_long.groupBy("column_name")
@@ -119,17 +148,15 @@ def box_stats(columns: dict[str, Column], sources: dict[str, DataFrame]) -> Data
     number of values beyond them, for each named column."""
     vals = _union([sources[name].select(F.lit(name).alias("column_name"), expr.cast("double").alias("v"))
                    for name, expr in columns.items()]).where(F.col("v").isNotNull())
-    q = (vals.groupBy("column_name")
-         .agg(F.count("v").alias("n"), F.percentile("v", 0.25).alias("q1"),
-              F.percentile("v", 0.5).alias("median"), F.percentile("v", 0.75).alias("q3"))
-         .withColumn("iqr", F.col("q3") - F.col("q1")))
+    ranges = value_ranges(vals)
+    q = quantiles(ranges, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    w = (vals.join(F.broadcast(q), "column_name")
+    w = (ranges.join(F.broadcast(q), "column_name")
          .groupBy("column_name", "n", "q1", "median", "q3", "iqr")
          .agg(F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
               F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
-              F.count_if((F.col("v") < lo) | (F.col("v") > hi)).alias("outliers")))
+              F.sum(F.when((F.col("v") < lo) | (F.col("v") > hi), F.col("times"))).alias("outliers")))
     return _every_column(w, list(columns)).select(
         "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "q1", "median", "q3", "iqr",
         "lower_whisker", "upper_whisker", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
