@@ -3,7 +3,7 @@ evaluation, split-count importance and Shapley attributions.
 
 Training uses MLlib's ``GBTRegressor`` (squared error). The settings mirror a
 leaf-wise learner as closely as MLlib allows: 400 trees, learning rate 0.03,
-depth 4 (at most 16 leaves), 3 rows per leaf, 80% of the features considered
+depth 3 (at most 8 leaves), 3 rows per leaf, 80% of the features considered
 at each split, seed 42; row subsampling stays off. MLlib has no L1/L2 leaf
 penalty, and its first tree has weight 1.
 """
@@ -35,7 +35,7 @@ class TreeParams:
     """Boosted-tree settings."""
     max_iter: int = 400
     step_size: float = 0.03
-    max_depth: int = 4
+    max_depth: int = 3
     min_instances_per_node: int = 3
     feature_subset: str = "0.8"
     subsampling_rate: float = 1.0
