@@ -209,11 +209,8 @@ def shap_values(features: DataFrame, trees: list[treeshap.Tree], weights: np.nda
     def run(batches):
         for pdf in batches:
             x = pdf[cols].to_numpy(float)
-            out = np.zeros((len(x), k))
-            pred = np.zeros(len(x))
-            for r in range(len(x)):
-                out[r] = treeshap.ensemble_shap(trees, weights, x[r], k)
-                pred[r] = sum(w * t.predict(x[r]) for t, w in zip(trees, weights))
+            out = treeshap.shap_values(trees, weights, x)
+            pred = sum(w * t.predict(x) for t, w in zip(trees, weights))
             frame = pdf[keep].reset_index(drop=True)
             for j, c in enumerate(cols):
                 frame[f"shap_{c}"] = out[:, j]

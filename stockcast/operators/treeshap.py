@@ -1,17 +1,22 @@
-"""Path-dependent TreeSHAP for regression trees (NumPy).
-
-Implements the polynomial-time algorithm of Lundberg, Erion and Lee (2018,
-"Consistent Individualized Feature Attribution for Tree Ensembles",
-arXiv:1802.03888, Algorithm 2). A tree is given as parallel arrays indexed by
-node: left and right child (-1 at leaves), split feature, threshold (go left
-when x <= threshold), leaf value and cover (training rows reaching the node).
-For an ensemble the attributions of each tree are added with the tree's
-weight; they sum to the prediction minus the expected prediction.
+"""Shapley values of regression trees, for many rows at once (NumPy).
+
+A leaf is reached by rows that lie between two bounds in each feature of its
+path. If a feature is unknown, the share of the training rows that went the
+path's way stands in for the answer. A leaf is thus a product of one factor per
+feature, whose Shapley values follow from the factors alone. Those of a tree
+are the sums over its leaves; they add up to its prediction minus the expected
+one, and equal the path-dependent values of Lundberg, Erion and Lee (2018).
+
+A tree is given as parallel arrays indexed by node: left and right child (-1 at
+leaves), split feature, threshold (go left when x <= threshold), leaf value and
+cover (training rows reaching the node).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import factorial
 
 import numpy as np
 
@@ -25,117 +30,44 @@ class Tree:
     value: np.ndarray
     cover: np.ndarray
 
-    def predict(self, x: np.ndarray) -> float:
-        j = 0
-        while self.left[j] >= 0:
-            j = self.left[j] if x[self.feature[j]] <= self.threshold[j] else self.right[j]
-        return float(self.value[j])
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(rows), int)
+        while (inner := self.left[node] >= 0).any():
+            low = rows[np.arange(len(rows)), self.feature[node]] <= self.threshold[node]
+            node = np.where(inner, np.where(low, self.left[node], self.right[node]), node)
+        return self.value[node]
 
     def expected(self) -> float:
         """Cover-weighted mean of the leaf values."""
         leaves = self.left < 0
         return float(np.sum(self.value[leaves] * self.cover[leaves]) / np.sum(self.cover[leaves]))
 
-
-def _extend(path: list[list[float]], pz: float, po: float, pi: int) -> list[list[float]]:
-    path = [p[:] for p in path]
-    depth = len(path)
-    path.append([pi, pz, po, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = pz * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path: list[list[float]], i: int) -> list[list[float]]:
-    path = [p[:] for p in path]
-    depth = len(path) - 1
-    n = path[depth][3]
-    z, o = path[i][1], path[i][2]
-    for j in range(depth - 1, -1, -1):
-        if o != 0:
-            t = path[j][3]
-            path[j][3] = n * (depth + 1) / ((j + 1) * o)
-            n = t - path[j][3] * z * (depth - j) / (depth + 1)
-        else:
-            path[j][3] = path[j][3] * (depth + 1) / (z * (depth - j))
-    for j in range(i, depth):
-        path[j][0], path[j][1], path[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
-    return path[:depth]
-
-
-def _unwound_sum(path: list[list[float]], i: int) -> float:
-    depth = len(path) - 1
-    z, o = path[i][1], path[i][2]
-    total = 0.0
-    if o != 0:
-        n = path[depth][3]
-        for j in range(depth - 1, -1, -1):
-            t = n * (depth + 1) / ((j + 1) * o)
-            total += t
-            n = path[j][3] - t * z * (depth - j) / (depth + 1)
-    else:
-        for j in range(depth - 1, -1, -1):
-            total += path[j][3] * (depth + 1) / (z * (depth - j))
-    return total
-
-
-def tree_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
-    """SHAP values of one tree's prediction at ``x``."""
-    phi = np.zeros(n_features)
-
-    def recurse(j: int, path, pz: float, po: float, pi: int) -> None:
-        path = _extend(path, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(path)):
-                w = _unwound_sum(path, i)
-                phi[int(path[i][0])] += w * (path[i][2] - path[i][1]) * tree.value[j]
-            return
-        f = tree.feature[j]
-        hot, cold = ((tree.left[j], tree.right[j]) if x[f] <= tree.threshold[j]
-                     else (tree.right[j], tree.left[j]))
-        iz = io = 1.0
-        k = next((k for k in range(1, len(path)) if path[k][0] == f), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        cover = tree.cover[j]
-        recurse(hot, path, iz * tree.cover[hot] / cover, io, f)
-        recurse(cold, path, iz * tree.cover[cold] / cover, 0.0, f)
-
-    recurse(0, [], 1.0, 1.0, -1)
-    return phi
-
-
-def ensemble_shap(trees: list[Tree], weights: np.ndarray, x: np.ndarray, n_features: int) -> np.ndarray:
-    phi = np.zeros(n_features)
-    for t, w in zip(trees, weights):
-        phi += w * tree_shap(t, x, n_features)
-    return phi
-
-
-def brute_force_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
-    """Exact Shapley values by enumerating feature subsets, with the same
-    path-dependent conditional expectation (for checking small trees)."""
-    from itertools import combinations
-    from math import factorial
-
-    def cond(j: int, s: frozenset) -> float:
-        if tree.left[j] < 0:
-            return float(tree.value[j])
-        f = tree.feature[j]
-        if f in s:
-            return cond(tree.left[j] if x[f] <= tree.threshold[j] else tree.right[j], s)
-        lc, rc = tree.left[j], tree.right[j]
-        return (tree.cover[lc] * cond(lc, s) + tree.cover[rc] * cond(rc, s)) / tree.cover[j]
-
-    m = n_features
-    phi = np.zeros(m)
-    for i in range(m):
-        others = [k for k in range(m) if k != i]
-        for r in range(len(others) + 1):
-            for sub in combinations(others, r):
-                s = frozenset(sub)
-                wgt = factorial(len(s)) * factorial(m - len(s) - 1) / factorial(m)
-                phi[i] += wgt * (cond(0, s | {i}) - cond(0, s))
-    return phi
+    def paths(self) -> Iterator[tuple[float, dict[int, tuple[float, float, float]]]]:
+        """The value of each leaf, and per feature its bounds and the share of training rows that went its way."""
+        open_: list[tuple[int, dict[int, tuple[float, float, float]]]] = [(0, {})]
+        while open_:
+            node, path = open_.pop()
+            if self.left[node] < 0:
+                yield float(self.value[node]), path
+                continue
+            feature, threshold = int(self.feature[node]), float(self.threshold[node])
+            low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+            for child, bounds in ((self.left[node], (low, min(high, threshold))), (self.right[node], (max(low, threshold), high))):
+                open_.append((int(child), {**path, feature: (*bounds, share * float(self.cover[child] / self.cover[node]))}))
+
+
+def shap_values(trees: list[Tree], weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The Shapley value of every feature for every row, summed over the weighted trees."""
+    out = np.zeros(rows.shape)
+    for tree, weight in zip(trees, weights):
+        for value, path in tree.paths():
+            n = len(path)
+            fits = {f: ((rows[:, f] > low) & (rows[:, f] <= high)).astype(float) for f, (low, high, _) in path.items()}
+            for feature, (_, _, share) in path.items():
+                known = [np.ones(len(rows))]  # products of the other factors, by how many of them are known
+                for other in path.keys() - {feature}:
+                    unknown = path[other][2]
+                    known = [unknown * a + fits[other] * b for a, b in zip([*known, 0.0], [0.0, *known])]
+                mean = sum(factorial(k) * factorial(n - k - 1) / factorial(n) * product for k, product in enumerate(known))
+                out[:, feature] += weight * value * (fits[feature] - share) * mean
+    return out
