@@ -39,6 +39,8 @@ SAMPLE = 64
 COMMON = 40
 # Of a sample of 64, a link at 80 % lacks 13 on average and practically never more than this.
 MOST_LACKING = 38
+# One megabyte.
+BITMAP_BITS = 1 << 23
 
 
 def _sets(column: pa.Array):
@@ -98,6 +100,20 @@ def _open_columns(texts: DataFrame, percent: int) -> DataFrame:
     return rows.where(opened > 0).select("class", "n", "n_shared", F.posexplode(F.slice("grams", F.lit(1), opened)).alias("at", "g")).select("class", "n", "n_shared", "at", F.col("g.gram").alias("gram"))
 
 
+def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in ``wanted``, and few others.
+
+    Keys are marked in a bitmap of fixed size, so that most other rows need not
+    be shuffled to be told apart.
+    """
+    spot = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+    marks = wanted.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("_bits"))
+    place = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = rows.withColumn("_bucket", F.bitmap_bucket_number(spot)).join(F.broadcast(marks), "_bucket")
+    return held.where(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1).select(*rows.columns)
+
+
 def _sizes_fit(percent: int) -> Column:
     return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
 
@@ -123,13 +139,14 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     sketches = stage(_sketch(docs, key, text), "sketches")
     classes = sketches.where("n > 0").dropDuplicates(["class"])
-    lacking = F.when(100 * F.col("n") <= percent * SAMPLE, F.floor(F.col("n") * (100 - percent) / 100)).otherwise(F.least(F.size("low"), F.lit(MOST_LACKING)))
-    cells = classes.select("class", "n", lacking.alias("lacking"), F.size("low").alias("sampled"), F.explode("low").alias("gram"))
+    set_sizes = sketches.where("n > 0").select("class", "n", F.size("low").alias("sampled")).distinct()
+    lacking = F.when(100 * F.col("n") <= percent * SAMPLE, F.floor(F.col("n") * (100 - percent) / 100)).otherwise(F.least("sampled", F.lit(MOST_LACKING)))
+    cells = classes.select("class", F.explode("low").alias("gram"))
     columns = cells.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
     shared = stage(cells.join(columns, "gram"), "shared")
     # Classes that share enough of their sample with any others to have a link.
-    figures = (shared.groupBy("class", "n", "lacking", "sampled").agg(F.count("*").alias("n_shared"), F.sum((F.col("held") >= COMMON).cast("int")).alias("n_common"))
-               .where("n_shared >= sampled - lacking")
+    figures = (shared.groupBy("class").agg(F.count("*").alias("n_shared"), F.sum((F.col("held") >= COMMON).cast("int")).alias("n_common"))
+               .join(set_sizes, "class").withColumn("lacking", lacking).where("n_shared >= sampled - lacking")
                .select("class", "n", (F.col("sampled") - F.col("n_common") - F.col("lacking")).alias("least")))
     figures = stage(figures, "figures")
 
@@ -145,7 +162,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     # Texts of all classes that may have a link: one document each.
     heads = sketches.join(figures.select("class"), "class", "left_semi").groupBy("class").agg(F.min(key).alias("_head"))
     heads = stage(heads.where("_head IS NOT NULL"), "heads")
-    found = docs.select(F.col(key).alias("_head"), F.col(text).alias("_text")).join(heads.select("_head").distinct(), "_head", "left_semi")
+    found = _likely(docs.select(F.col(key).alias("_head"), F.col(text).alias("_text")), "_head", heads.select("_head")).join(heads.select("_head").distinct(), "_head", "left_semi")
     texts = stage(_sketch(found, "_text", "_text").select("class", "_text").dropDuplicates(["class"]), "texts")
 
     # Product over whole sets, for classes that consist mainly of common columns.
@@ -165,10 +182,10 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     placed = dense.join(parts.toDF("class", "part"), "class", "left").withColumn("part", F.coalesce("part", "class"))
     mixed = placed.groupBy("gram").agg(F.min("part").alias("least_part"), F.max("part").alias("most_part")).where("least_part <> most_part").select("gram")
     placed = stage(placed.join(mixed, "gram", "left_semi"), "placed")
-    one, other = (placed.select("gram", F.col("class").alias(x), F.col("n").alias(f"n_{x}"), F.col("at").alias(f"at_{x}"), (F.col("n_shared") - F.col("at") - 1).alias(f"after_{x}"), F.col("part").alias(f"part_{x}")) for x in "ab")
-    # Columns stand in one order, so two classes share no more than what both have before and after a common one.
+    one, other = (placed.select("gram", F.col("class").alias(x), F.col("n").alias(f"n_{x}"), (F.col("n_shared") - F.col("at") - 1).alias(f"after_{x}"), F.col("part").alias(f"part_{x}")) for x in "ab")
+    # Columns stand in one order, so behind the first one that two classes share come all others that they share.
     sizes, after = F.col("n_a") + F.col("n_b"), F.least("after_a", "after_b")
-    reach = (100 + percent) * (F.least("at_a", "at_b") + 1 + after) >= percent * sizes
+    reach = (100 + percent) * (1 + after) >= percent * sizes
     crossing = (one.join(other, "gram").where((F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & _sizes_fit(percent) & reach)
                 .groupBy("a", "b").agg(F.count("*").alias("overlap"), F.min(after).alias("after"), F.max(sizes).alias("sizes"))
                 .where((100 + percent) * (F.col("overlap") + F.col("after")) >= percent * F.col("sizes")).select("a", "b"))
