@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 256 << 10
 
 # The ASCII white space at which words are split: space and tab to carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
