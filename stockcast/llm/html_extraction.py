@@ -9,7 +9,9 @@ lower it. For every branch that is left, inside articles too, it is multiplied
 by the content importance: the entropy of the branch's contents over the
 different pages that have it, against the most it could be. That is near 0 for
 text that each page repeats and near 1 for text of its own. Low branches are
-removed.
+removed. Headings, paragraphs, lists and tables are no branches of their own but
+belong to the element around them: what an article says under "Summary" is its
+own, even if all articles have that heading.
 
 Contents are counted in two steps with partial sums, so a host with a third of
 all pages is no hot spot. The table of branches for which a site's contents turn
@@ -43,6 +45,7 @@ START = (0.5, 1.0)  # outside articles, not lowered by a name
 NOWHERE = (0.0, 0.0)
 UNKNOWN = 0.5  # content importance of a branch that too few pages have
 REMOVED = {"nav", "footer", "aside", "form", "button", "select", "head", "menu", "dialog", "svg", "canvas", "object", "video", "audio"} | RAW
+OWN_TEXT = re.compile(r"(?:/(?:p|h0|ul|ol|li|dl|dt|dd|blockquote|pre|table|thead|tbody|tfoot|tr|td|th|caption|figure|figcaption)(?:\.[^/]*)?)+$")  # in paths, numbers are 0
 LOWERED_NAMES = set("ad ads advert advertisement adverts sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs sidebar widget footer header masthead cookie cookies consent notice notification alert popup modal overlay newsletter subscribe signup login search share sharing social comment comments respond disqus related recommended copyright complementary contentinfo".split())
 
 
@@ -130,16 +133,19 @@ def _host(url: Column) -> Column:
 def branch_importance(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Importances of every branch of every site: ``host``, ``path``, ``n_pages``, ``presentation``, ``importance`` (of its content).
 
-    Pages of equal content count once. A branch of one page has importance 1.
+    Pages with equal main text count once, whatever stands around it, so an
+    article at several addresses is no repetition. A branch of one page has
+    importance 1.
     """
     def contents(batches):
         for batch in batches:
             seen = set()
             for host, body in zip(batch["host"], batch["page"]):
-                branches = {}
-                for path, _, presentation, text in text_blocks(body):
-                    branches.setdefault((path, presentation), []).append(text)
-                whole = hash_text(repr(sorted(branches.items())))
+                branches, blocks = {}, list(text_blocks(body))
+                for path, _, presentation, text in blocks:
+                    branches.setdefault((OWN_TEXT.sub("", path), presentation), []).append(text)
+                best = max((place for _, place, _, _ in blocks), default=0)
+                whole = hash_text("\n".join(text for _, place, _, text in blocks if place == best))
                 seen.update((host, *branch, hash_text("\n".join(texts)), whole) for branch, texts in branches.items() if branch[1])
             yield pd.DataFrame(list(seen), columns=["host", "path", "presentation", "content", "whole"])
 
@@ -163,7 +169,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", least:
     page has an article, only text inside it counts. Branches are left out whose
     presentation importance times content importance is below ``least``; the
     latter is known on sites with at least ``min_pages`` different pages that
-    have the branch, else it counts as one half. Character references are decoded
+    have the branch, else it counts as one half; it never empties a page. Character references are decoded
     and white space inside a block becomes one blank. A NULL or empty page gives
     an empty text; a page without a host is judged by its elements alone.
     A column named like ``into`` is replaced.
@@ -181,7 +187,9 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", least:
             blocks = [b for b in text_blocks(body or "") if b[1] > 0]
             best = max((b[1] for b in blocks), default=0)
             paths = set(paths) if paths is not None else ()
-            out.append("\n".join(text for path, place, presentation, text in blocks if place == best and (presentation * UNKNOWN < least) == (path in paths)))
+            main = [(text, presentation * UNKNOWN < least, OWN_TEXT.sub("", path) in paths) for path, place, presentation, text in blocks if place == best]
+            kept = [text for text, low, turned_here in main if low == turned_here]
+            out.append("\n".join(kept or [text for text, low, _ in main if not low]))
         return pd.Series(out, dtype=object)
 
     kept = [c for c in pages.columns if c != into or c in (url, page)]

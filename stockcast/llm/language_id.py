@@ -38,15 +38,18 @@ def _letter_class(point: int) -> int:
 
 
 PLANE = 1 << 16
+FIRST_MIXED, LAST_MIXED = 0x1D000, 0x1FFFF  # blocks of symbols with some letters among them
+MIXED = np.array([chr(point).isalpha() for point in range(FIRST_MIXED, LAST_MIXED + 1)])
 CLASSES = np.array([_letter_class(point) for point in range(PLANE)], np.uint8)
 
 
 def _classify(points: np.ndarray) -> np.ndarray:
-    """Classes of code points; beyond the basic plane all but its symbol blocks count as letters."""
+    """Classes of code points; beyond the basic plane all count as letters but symbols and special marks."""
     out = CLASSES[np.minimum(points, PLANE - 1)]
     high = np.flatnonzero(points >= PLANE)
     far = points[high]
-    out[high] = np.where((far >= 0x1D000) & (far < 0x20000) | (far >= 0xE0000), 0, 27 + far % (LETTERS - 27))
+    mixed = MIXED[np.clip(far, FIRST_MIXED, LAST_MIXED) - FIRST_MIXED] | (far < FIRST_MIXED) | (far > LAST_MIXED)
+    out[high] = np.where(mixed & (far < 0xE0000), 27 + far % (LETTERS - 27), 0)
     return out
 
 
@@ -217,7 +220,12 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is accepted in some language, with their own columns."""
+    """The rows of ``docs`` whose text is accepted in some language, with their own columns.
+
+    Without a model nothing is known against any text, so all rows stay.
+    """
+    if model is None:
+        return docs
     at = docs.columns.index(text)
 
     def keep(batches):

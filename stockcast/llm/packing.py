@@ -48,9 +48,9 @@ def read_ranks(path: str) -> bytes:
 
 
 def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-pair encoder from lines of base64 tokens and ranks."""
+    """A byte-pair encoder from lines of base64 tokens and ranks; the mark for the end of a text has the id after them."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={"<|endoftext|>": len(table)})
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -71,7 +71,7 @@ def _tokenise(docs: DataFrame, key: str, text: str, ranks: bytes, window: int) -
         for batch in batches:
             rows: list[list] = [[] for _ in range(6)]
             for key_value, lot, value in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2)):
-                ids = np.append(encoder.encode_to_numpy(value.as_py() or "", disallowed_special=()), END_OF_TEXT).astype(np.uint32)
+                ids = np.append(encoder.encode_to_numpy(value.as_py() or "", allowed_special="all"), END_OF_TEXT).astype(np.uint32)
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     rest = piece.tobytes() if len(piece) < window else None

@@ -6,6 +6,7 @@ blank texts, repeated rows, ties, long texts and columns named like results.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -252,3 +253,31 @@ def test_few_labels_among_many_documents(spark):
     assert model.prior == 12 / 18
     scored = quality_classifier.score_quality(docs, model).toPandas()
     assert ((scored.score >= 0.5) == (scored.doc_id < 5000)).mean() > 0.97
+
+
+def test_an_article_at_several_addresses_stays_whole(spark):
+    """Made-up site: one article under nine addresses with other menus, and others that share a heading and an advert."""
+    page = lambda menu, body: f"<body><nav>{menu}</nav><div>Menu {menu}</div><article><h1>On {body}</h1><h2 class=sub>Summary</h2><p>Text of {body}.</p><div class=box><p>Buy now</p></div></article></body>"
+    rows = [(i, f"http://a.example/{i}", page(f"m{i}", "one")) for i in range(9)] + [(i, f"http://b.example/{i}", page("m", f"no {i}")) for i in range(9, 20)]
+    found = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {found[i] for i in range(9)} == {"On one\nSummary\nText of one.\nBuy now"}
+    assert all(found[i] == f"On no {i}\nSummary\nText of no {i}." for i in range(9, 20))
+
+
+def test_letters_beyond_the_basic_plane():
+    points = np.array([ord(c) for c in "\U0001E900\U0001D400\U0001F600\U00020000\U00010330"], np.uint32)
+    assert (language_id._classify(points) > 0).tolist() == [True, True, False, True, True]
+
+
+def test_corpus_without_languages_is_kept(spark, odd):
+    assert language_id.keep_identified(odd, None).count() == len(ODD)
+
+
+def test_ids_of_a_text_with_an_end_mark():
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR names no vocabulary")
+    encoder, whole = packing.encoding(packing.read_ranks(packing.default_ranks())), tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    text = "One text. <|endoftext|>\n Another <|endoftext|>"
+    assert encoder.encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids
