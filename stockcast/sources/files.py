@@ -65,7 +65,8 @@ def parquet_stage(df: DataFrame, path: str, partition_by: list[str] | None = Non
     reads of a few months prune the rest) and read back with its declared
     schema and original column order.
     """
-    writer = df.write.mode("overwrite")
+    # Without the hint every task would write a small file for each partition value.
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
