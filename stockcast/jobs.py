@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.text import clean_code
-from stockcast.operators import (arima, cleaning, logistics, master, naive, panel, profile, quality, reports,
-                                 revisions, selection, trees)
+from stockcast.operators import (arima, cleaning, logistics, master, naive, nowcast, panel, profile, quality,
+                                 reports, revisions, selection, trees)
 from stockcast.operators import features as features_ops
 from stockcast.operators.cleaning import CATEGORY
 from stockcast.plans import boosted, forecast, loading, monthly_drop, monthly_forecast, order_updates
@@ -459,6 +459,12 @@ def demand_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.demand_revisions(t["orders"], t["order_items"], batch["orders"], batch["order_items"], t["products"], t["category_translation"])
 
 
+def demand_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per month and category with the deliveries still to be expected."""
+    t = load_tables(spark, data_dir, ["orders", "order_items", "products", "category_translation"])
+    return nowcast.demand_nowcast(t["orders"], t["order_items"], t["products"], t["category_translation"])
+
+
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the new rows of the monthly batch differ from the stored ones, feature by feature."""
     batch = _batch(spark, data_dir, ["orders", "order_items", "order_payments", "customers"])

@@ -6,8 +6,9 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from stockcast.operators import revisions
+from stockcast.operators import nowcast, revisions
 from stockcast.sources import schemas
 from stockcast.sources.tables import BATCH_FILES, empty_table, load_batch, load_tables
 
@@ -61,3 +62,13 @@ def test_drift(spark, stored, batch):
     assert [tuple(r)[:4] for r in sorted(rows, key=key)] == [tuple(r)[:4] for r in sorted(again, key=key)]
     empty = revisions.batch_drift(stored, {name: empty_table(spark, name) for name in SENT}).collect()
     assert {(r.batch_rows, r.batch_share, r.drift) for r in empty} == {(0, None, None)}
+
+
+def test_nowcast_lies_between_known_and_all_orders(spark, stored):
+    """Made-up deliveries: whatever arrives after the cutoff arrives a month later still."""
+    names = ("order_items", "products", "category_translation")
+    late = F.col("order_delivered_customer_date") >= F.lit(dt.datetime(2018, 8, 1)).cast("timestamp_ntz")
+    moved = stored["orders"].withColumn("order_delivered_customer_date", F.when(late, F.col("order_delivered_customer_date") + F.expr("INTERVAL 30 DAYS")).otherwise(F.col("order_delivered_customer_date")))
+    found, again = (sorted(tuple(r) for r in nowcast.demand_nowcast(orders, *[stored[n] for n in names]).collect()) for orders in (stored["orders"], moved))
+    assert found == again and all(known <= expected + 1e-9 and expected <= orders + 1e-9 for _, _, orders, known, expected in found)
+    assert any(known < expected for *_, known, expected in found)
