@@ -20,6 +20,7 @@ from stockcast.operators import (arima, cleaning, logistics, master, naive, nowc
 from stockcast.operators import features as features_ops
 from stockcast.operators.cleaning import CATEGORY
 from stockcast.plans import boosted, forecast, loading, monthly_drop, monthly_forecast, order_updates
+from stockcast.plans import forecast_replay as replay
 from stockcast.session import scratch_path, work_root
 from stockcast.sources import batch as batch_checks
 from stockcast.sources import jdbc, schemas, warehouse
@@ -465,6 +466,11 @@ def demand_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return nowcast.demand_nowcast(t["orders"], t["order_items"], t["products"], t["category_translation"])
 
 
+def forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive forecasts of early 2018, made with what was known at the time."""
+    return replay.forecast_replay(_panel_inputs(spark, data_dir), scratch_path(spark, "forecast_replay"))
+
+
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the new rows of the monthly batch differ from the stored ones, feature by feature."""
     batch = _batch(spark, data_dir, ["orders", "order_items", "order_payments", "customers"])
