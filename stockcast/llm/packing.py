@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,13 @@ def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different token ids in ascending order, and how often each occurs."""
+    ids = np.sort(ids)
+    opens = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[:len(ids)])
+    return ids[opens], np.diff(opens, append=len(ids))
+
+
 def _tokenise(docs: DataFrame, key: str, text: str, ranks: bytes, window: int) -> DataFrame:
     """Whole windows (without ids) and rests (with ids) of every document.
 
@@ -91,7 +99,7 @@ def document_frequencies(pieces: DataFrame, vocabulary: int) -> np.ndarray:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                total[np.flatnonzero(np.bincount(np.frombuffer(value.as_buffer(), np.uint32)))] += 1
+                total[counted(np.frombuffer(value.as_buffer(), np.uint32))[0]] += 1
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["id", "n"])
 
@@ -101,14 +109,19 @@ def document_frequencies(pieces: DataFrame, vocabulary: int) -> np.ndarray:
     return out
 
 
+@lru_cache(1)
+def _axes(vocabulary: int) -> np.ndarray:
+    """One random direction per token id, the same in every task."""
+    return np.random.default_rng(11).standard_normal((vocabulary, SKETCH), np.float32)
+
+
 def sketches(rests: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
     """One unit vector per rest: a random projection of its weighted terms, so that related rests lie close."""
-    axes = np.random.default_rng(11).standard_normal((len(idf), SKETCH), np.float32)
+    axes = _axes(len(idf))
     out = np.zeros((len(rests), SKETCH), np.float32)
     for row, ids in enumerate(rests):
-        count = np.bincount(ids)
-        terms = np.flatnonzero(count)
-        out[row] = (idf[terms] * count[terms] * (K1 + 1) / (count[terms] + K1)).astype(np.float32) @ axes[terms]
+        terms, count = counted(ids)
+        out[row] = (idf[terms] * count * (K1 + 1) / (count + K1)).astype(np.float32) @ axes[terms]
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -203,7 +216,12 @@ def group_rests(vectors: DataFrame, shard_rows: int) -> tuple[Groups, dict[int,
 
 
 class Neighbours:
-    """A BM25 inverted index over the rests of one shard."""
+    """A BM25 inverted index over the rests of one shard.
+
+    Terms that a quarter of the rests or more have are full rows of a table,
+    which add up faster than lists. Whenever a quarter of the rests is used up,
+    the index is cut to the others.
+    """
 
     def __init__(self, rests: list[np.ndarray], idf: np.ndarray):
         lengths = np.array([len(ids) for ids in rests])
@@ -211,21 +229,40 @@ class Neighbours:
         pair = np.sort(np.concatenate(rests).astype(np.int64) * len(rests) + owner)
         opens = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
         count, pair = np.diff(np.append(opens, len(pair))), pair[opens]
-        term, self.docs = pair // len(rests), pair % len(rests)
-        self.weights = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[self.docs] / lengths.mean()))
-        self.starts = np.searchsorted(term, np.arange(len(idf) + 1))
-        self.n = len(rests)
+        term, docs = pair // len(rests), pair % len(rests)
+        weights = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[docs] / lengths.mean()))
+        self.vocabulary = len(idf)
+        self._hold(np.arange(len(rests)), term, docs, weights)
+
+    def _hold(self, rests: np.ndarray, term: np.ndarray, docs: np.ndarray, weights: np.ndarray) -> None:
+        """Index ``rests``; ``docs`` are places among them."""
+        self.rests, self.term, self.docs, self.weights = rests, term, docs, weights
+        self.starts = np.searchsorted(term, np.arange(self.vocabulary + 1))
+        common = np.flatnonzero(4 * np.diff(self.starts) >= max(1, len(rests)))
+        self.row = np.full(self.vocabulary, -1)
+        self.row[common] = np.arange(len(common))
+        own = self.row[term] >= 0
+        self.table = np.zeros((len(common), len(rests)))
+        self.table[self.row[term[own]], docs[own]] = weights[own]
 
     def ranked(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a term with ``ids``, best first."""
-        terms = np.flatnonzero(np.bincount(ids))
-        terms = terms[self.starts[terms + 1] - self.starts[terms] > 1]
-        if not len(terms):
-            return terms
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        score = np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.n)
-        found = np.flatnonzero((score > 0) & unused)
-        return found[np.argsort(-score[found], kind="stable")]
+        """Unused documents that share a term with ``ids``, best first. Used ones never come back."""
+        left = unused[self.rests]
+        if 4 * np.count_nonzero(left) <= 3 * len(left):
+            held = left[self.docs]
+            self._hold(self.rests[left], self.term[held], (np.cumsum(left) - 1)[self.docs[held]], self.weights[held])
+            left = left[left]
+        terms, _ = counted(ids)
+        row = self.row[terms]
+        rare = terms[row < 0]
+        spans = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist()) if a < b]
+        score = np.zeros(len(left))
+        if spans:
+            score += np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), len(left))
+        for at in row[row >= 0].tolist():
+            score += self.table[at]
+        found = np.flatnonzero((score > 0) & left)
+        return self.rests[found[np.argsort(-score[found], kind="stable")]]
 
 
 def pack_rests(rests: list[np.ndarray], idf: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:

@@ -178,6 +178,23 @@ def test_related_documents_share_windows(spark, shard_rows):
     assert shares.sum() / pieces.length.sum() > 0.75
 
 
+def test_neighbours_among_unused_rests():
+    pick = np.random.default_rng(5)
+    rests = [pick.zipf(1.3, 60).clip(max=199).astype(np.uint32) for _ in range(80)]
+    idf, unused = pick.random(200) + 0.1, np.ones(80, bool)
+    index, lengths = packing.Neighbours(rests, idf), np.array([60] * 80)
+    size = len(index.docs)
+    for seed in range(0, 60, 3):
+        unused[seed:seed + 3] = False
+        counts = np.array([np.bincount(ids, minlength=200) for ids in rests])
+        weights = idf * counts * (packing.K1 + 1) / (counts + packing.K1 * (1 - packing.B + packing.B * lengths / 60)[:, None])
+        score = weights[:, np.unique(rests[seed])].sum(1)
+        found = index.ranked(rests[seed], unused)
+        assert set(found) == set(np.flatnonzero((score > 0) & unused))
+        assert (np.diff(score[found]) < 1e-9).all()
+    assert len(index.docs) < size / 2
+
+
 def test_benchmark_items(spark, odd, empty):
     items = spark.createDataFrame([(i, made_text(200 + i, 25), made_text(300 + i, 6)) for i in range(40)] + [(99, None, None), (98, "", "")], "item_id long, text string, answer string")
     leak = lambda i: f"{made_text(200 + i, 25).upper()}! {made_text(300 + i, 6)}"
