@@ -165,7 +165,8 @@ def group_rests(vectors: DataFrame, shard_rows: int) -> tuple[Groups, dict[int,
 
     Returns the tree, each leaf's first shard and number of shards, and the
     number of all shards. Small neighbouring leaves share a shard; a leaf has
-    several only where its rests are alike.
+    several only where its rests are alike. No task chains two Python
+    functions, as each would keep a worker process of its own in memory.
     """
     spark, groups, alike = vectors.sparkSession, Groups(), set()
 
@@ -177,10 +178,9 @@ def group_rests(vectors: DataFrame, shard_rows: int) -> tuple[Groups, dict[int,
 
         def place(batches):
             for batch in batches:
-                yield pa.RecordBatch.from_arrays([pa.array(tree.value.leaves(read(batch.column(1)))), *batch.columns], ["leaf", "lot", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(tree.value.leaves(read(batch.column(1))))], ["leaf"])
 
-        placed = vectors.mapInArrow(place, "leaf long, lot long, vector binary")
-        sizes = {row["leaf"]: row["count"] for row in placed.groupBy("leaf").count().collect()}
+        sizes = {row["leaf"]: row["count"] for row in vectors.mapInArrow(place, "leaf long").groupBy("leaf").count().collect()}
         large = {leaf: n for leaf, n in sizes.items() if n > shard_rows and leaf not in alike}
         if not large:
             break
@@ -188,16 +188,17 @@ def group_rests(vectors: DataFrame, shard_rows: int) -> tuple[Groups, dict[int,
 
         def draw(batches):
             for batch in batches:
-                share = np.array([SAMPLE_ROWS / sent.value[leaf] if leaf in sent.value else 0 for leaf in batch.column(0).to_pylist()])
-                chance = (batch.column(1).to_numpy().astype(np.uint64) >> np.uint64(11)) / 2**53
-                yield batch.filter(pa.array(chance < share))
+                leaves = tree.value.leaves(read(batch.column(1)))
+                share = np.array([SAMPLE_ROWS / sent.value[leaf] if leaf in sent.value else 0 for leaf in leaves.tolist()])
+                chance = (batch.column(0).to_numpy().astype(np.uint64) >> np.uint64(11)) / 2**53
+                yield pa.RecordBatch.from_arrays([pa.array(leaves), *batch.columns], ["leaf", "lot", "vector"]).filter(pa.array(chance < share))
 
         def centres(table: pa.Table) -> pa.Table:
             leaf = table["leaf"][0].as_py()
             found = find_centres(read(table.sort_by("lot")["vector"]), min(BRANCHES, -(-2 * sent.value[leaf] // shard_rows)))
             return pa.table({"leaf": [leaf], "centres": [found.tobytes()]})
 
-        found = placed.mapInArrow(draw, placed.schema).groupBy("leaf").applyInArrow(centres, "leaf long, centres binary").collect()
+        found = vectors.mapInArrow(draw, "leaf long, lot long, vector binary").groupBy("leaf").applyInArrow(centres, "leaf long, centres binary").collect()
         for row in sorted(found):
             table = np.frombuffer(row["centres"], np.float32).reshape(-1, SKETCH)
             if len(table) > 1:

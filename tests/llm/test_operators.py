@@ -195,6 +195,23 @@ def test_neighbours_among_unused_rests():
     assert len(index.docs) < size / 2
 
 
+def test_grouping_keeps_one_worker_a_task(spark, monkeypatch):
+    path = scratch_path(spark, "vectors")
+    rows = np.random.default_rng(6).standard_normal((90, packing.SKETCH)).astype(np.float32)
+    spark.createDataFrame([(i << 56, bytearray(row.tobytes())) for i, row in enumerate(rows)], "lot long, vector binary").write.parquet(path)
+    vectors, plans = spark.read.parquet(path), []
+    kind, apply = type(vectors), type(vectors).mapInArrow
+
+    def spy(self, *args, **kwargs):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return apply(self, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "mapInArrow", spy)
+    _, places, shards = packing.group_rests(vectors, 20)
+    assert len(places) > 1 and shards > 1
+    assert len(plans) > 2 and not any("MapInArrow" in plan for plan in plans)
+
+
 def test_benchmark_items(spark, odd, empty):
     items = spark.createDataFrame([(i, made_text(200 + i, 25), made_text(300 + i, 6)) for i in range(40)] + [(99, None, None), (98, "", "")], "item_id long, text string, answer string")
     leak = lambda i: f"{made_text(200 + i, 25).upper()}! {made_text(300 + i, 6)}"
