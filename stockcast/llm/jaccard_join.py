@@ -162,8 +162,10 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     # Texts of all classes that may have a link: one document each.
     heads = sketches.join(figures.select("class"), "class", "left_semi").groupBy("class").agg(F.min(key).alias("_head"))
     heads = stage(heads.where("_head IS NOT NULL"), "heads")
-    found = _likely(docs.select(F.col(key).alias("_head"), F.col(text).alias("_text")), "_head", heads.select("_head")).join(heads.select("_head").distinct(), "_head", "left_semi")
-    texts = stage(_sketch(found, "_text", "_text").select("class", "_text").dropDuplicates(["class"]), "texts")
+    found = _likely(docs.select(F.col(key).alias("_head"), F.col(text).alias("_text")), "_head", heads.select("_head"))
+    # The sets are hashed between bitmap and join: a semi join right behind the bitmap would be moved in front of it and shuffle all texts.
+    found = _sketch(found.select(F.struct("_head", "_text").alias("doc"), "_text"), "doc", "_text").select("class", "doc.*")
+    texts = stage(found.join(heads, ["class", "_head"], "left_semi").dropDuplicates(["class", "_head"]).select("class", "_text"), "texts")
 
     # Product over whole sets, for classes that consist mainly of common columns.
     dense = _open_columns(texts.join(figures.where("least <= 0").select("class"), "class", "left_semi"), percent)

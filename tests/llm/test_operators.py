@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stockcast.llm import (decontamination, html_extraction, jaccard_join, language_id, license_scan, line_dedup, packing, quality_classifier,
                            repetition, sharding)
@@ -135,6 +136,36 @@ def test_links_equal_brute_force(spark, odd, empty):
     assert jaccard_join.link_documents(empty).count() == 0
 
 
+def test_near_duplicates_shuffle_only_texts_that_may_link(spark, monkeypatch):
+    tables, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        tables[os.path.basename(path).split("-")[0]] = self._df
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = [(i, made_text(i, 40)) for i in range(500)] + [(500, made_text(7, 40) + " more"), (None, made_text(8, 40) + " more")]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        groups = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        texts = tables["texts"].collect()
+        plan = [tables["texts"]._jdf.queryExecution().executedPlan()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    moved = []
+    for node in plan:
+        plan.extend(node.children().apply(i) for i in range(node.children().size()))
+        if node.nodeName() == "Exchange" and "_text" in node.output().mkString():
+            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+    assert {row.doc_id: row.component_id for row in groups}[500] == 7
+    assert {row._text for row in texts} >= {rows[7][1], rows[500][1]}
+    assert moved and max(moved) < 20
+
+
 def test_repetition_equals_brute_force(spark, odd, empty):
     texts = [made_text(1, 40) + " " + made_text(1, 25) + " " + made_text(2, 9), "a " * 50, BASE, "x y\nx y\n\n#", None]
     got = repetition.score_repetition(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
