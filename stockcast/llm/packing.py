@@ -18,28 +18,30 @@ two groups is not found.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.llm.token_ids import TextEncoder, encoding
 from stockcast.session import scratch_path
 
+__all__ = ["default_ranks", "encoding", "pack", "read_ranks"]
+
 SHARD_ROWS = 2_000
 SKETCH = 128
 BRANCHES = 256
 SAMPLE_ROWS = 8_192
 K1, B = 1.2, 0.75
 END_OF_TEXT = 1
-
-# How texts are split before byte pairs are merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BATCH_TOKENS = 1 << 20
+BLOCK = 32  # seeds whose neighbours are scored at once
 
 
 def read_ranks(path: str) -> bytes:
@@ -48,25 +50,28 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-pair encoder from lines of base64 tokens and ranks; the mark for the end of a text has the id after them."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={"<|endoftext|>": len(table)})
-
-
 def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different token ids in ascending order, and how often each occurs."""
-    ids = np.sort(ids)
-    opens = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[:len(ids)])
-    return ids[opens], np.diff(opens, append=len(ids))
+def count_terms(rests: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different token ids of each rest in ascending order, and how often each occurs: places of rests, ids and counts."""
+    pair = np.repeat(np.arange(len(rests)) << 32, [len(ids) for ids in rests])
+    pair |= np.concatenate([*rests, np.zeros(0, np.uint32)]).astype(np.int64)
+    pair.sort()
+    opens = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])
+    return pair[opens] >> 32, pair[opens] & 0xFFFFFFFF, np.diff(opens, append=len(pair))
+
+
+def read_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stored ids and counts of many rests, and where each rest starts."""
+    values = [value or b"" for value in column.to_pylist()]
+    table = np.frombuffer(b"".join(values), np.uint32).reshape(-1, 2)
+    return table[:, 0], table[:, 1], np.cumsum([0, *map(len, values)]) // 8
 
 
 def _tokenise(docs: DataFrame, key: str, text: str, ranks: bytes, window: int) -> DataFrame:
-    """Whole windows (without ids) and rests (with ids) of every document.
+    """Whole windows (without ids) and rests (with ids, and ``terms``: each different id and its count) of every document.
 
     ``lot`` is a different random number for every row. It spreads whole windows
     and equal rests evenly over shards.
@@ -74,37 +79,46 @@ def _tokenise(docs: DataFrame, key: str, text: str, ranks: bytes, window: int) -
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
     kind = docs.schema[key].dataType.simpleString()
 
+    def arrange(batch: pa.RecordBatch, pieces: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
+        row, start, tokens, ids = zip(*pieces)
+        rests = [piece[:0] if len(piece) == window else piece for piece in ids]
+        owner, term, count = count_terms(rests)
+        table, bounds = np.stack([term, count], 1).astype(np.uint32), np.searchsorted(owner, np.arange(len(rests) + 1)).tolist()
+        terms = [table[a:b].tobytes() or None for a, b in zip(bounds, bounds[1:])]
+        own = batch.take(pa.array(row))
+        numbers = [pa.array(column, pa.int64()) for column in (start, [checksum(piece) for piece in ids], tokens)]
+        texts = [pa.array(column, pa.binary()) for column in ([piece.tobytes() or None for piece in rests], terms)]
+        return pa.RecordBatch.from_arrays([own.column(0), own.column(1), *numbers, *texts], [key, "lot", "start", "crc", "doc_tokens", "ids", "terms"])
+
     def encode(batches):
-        encoder = encoding(sent.value)
+        encoder = TextEncoder(sent.value)
         for batch in batches:
-            rows: list[list] = [[] for _ in range(6)]
-            for key_value, lot, value in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2)):
-                ids = np.append(encoder.encode_to_numpy(value.as_py() or "", allowed_special="all"), END_OF_TEXT).astype(np.uint32)
-                for start in range(0, len(ids), window):
-                    piece = ids[start:start + window]
-                    rest = piece.tobytes() if len(piece) < window else None
-                    for column, item in zip(rows, (key_value, lot, start, checksum(piece), len(ids), rest)):
-                        column.append(item)
-            if rows[0]:
-                kinds = [batch.schema.field(0).type, *[pa.int64()] * 4, pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array([v.as_py() for v in rows[0]], kinds[0]), *(pa.array(r, k) for r, k in zip(rows[1:], kinds[1:]))], [key, "lot", "start", "crc", "doc_tokens", "ids"])
+            keys, pieces, size = batch.select([0, 1]), [], 0
+            for row, ids in enumerate(encoder.encode(batch.column(2))):
+                ids = np.append(ids, np.uint32(END_OF_TEXT))
+                pieces += [(row, start, len(ids), ids[start:start + window]) for start in range(0, len(ids), window)]
+                size += len(ids)
+                if size >= BATCH_TOKENS:
+                    yield arrange(keys, pieces)
+                    pieces, size = [], 0
+            if pieces:
+                yield arrange(keys, pieces)
 
     lot = F.xxhash64(F.monotonically_increasing_id())
-    return docs.select(F.col(key), lot.alias("lot"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(encode, f"`{key}` {kind}, lot long, start long, crc long, doc_tokens long, ids binary")
+    return docs.select(F.col(key), lot.alias("lot"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(encode, f"`{key}` {kind}, lot long, start long, crc long, doc_tokens long, ids binary, terms binary")
 
 
-def document_frequencies(pieces: DataFrame, vocabulary: int) -> np.ndarray:
+def document_frequencies(rests: DataFrame, vocabulary: int) -> np.ndarray:
     """How many rests hold each token id."""
     def count(batches):
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                total[counted(np.frombuffer(value.as_buffer(), np.uint32))[0]] += 1
+            total += np.bincount(read_terms(batch.column(0))[0], minlength=vocabulary)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["id", "n"])
 
     out = np.zeros(vocabulary, np.int64)
-    for row in pieces.where("ids IS NOT NULL").select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in rests.select("terms").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         out[row["id"]] = row["n"]
     return out
 
@@ -115,13 +129,14 @@ def _axes(vocabulary: int) -> np.ndarray:
     return np.random.default_rng(11).standard_normal((vocabulary, SKETCH), np.float32)
 
 
-def sketches(rests: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+def sketches(column: pa.Array, idf: np.ndarray) -> np.ndarray:
     """One unit vector per rest: a random projection of its weighted terms, so that related rests lie close."""
     axes = _axes(len(idf))
-    out = np.zeros((len(rests), SKETCH), np.float32)
-    for row, ids in enumerate(rests):
-        terms, count = counted(ids)
-        out[row] = (idf[terms] * count * (K1 + 1) / (count + K1)).astype(np.float32) @ axes[terms]
+    terms, count, bounds = read_terms(column)
+    weights = (idf[terms] * count * (K1 + 1) / (count + K1)).astype(np.float32)
+    out = np.zeros((len(column), SKETCH), np.float32)
+    for row, (first, stop) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        out[row] = weights[first:stop] @ axes[terms[first:stop]]
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -219,51 +234,61 @@ def group_rests(vectors: DataFrame, shard_rows: int) -> tuple[Groups, dict[int,
 class Neighbours:
     """A BM25 inverted index over the rests of one shard.
 
-    Terms that a quarter of the rests or more have are full rows of a table,
-    which add up faster than lists. Whenever a quarter of the rests is used up,
-    the index is cut to the others.
+    Terms that an eighth of the rests or more have are full rows of a table, so
+    that one matrix product adds them up for many queries. Whenever a quarter
+    of the rests is used up, the index is cut to the others. Weights are
+    multiples of 2**-36: their sums are exact in any order, and equal rests tie.
     """
 
     def __init__(self, rests: list[np.ndarray], idf: np.ndarray):
         lengths = np.array([len(ids) for ids in rests])
-        owner = np.repeat(np.arange(len(rests)), lengths)
-        pair = np.sort(np.concatenate(rests).astype(np.int64) * len(rests) + owner)
-        opens = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
-        count, pair = np.diff(np.append(opens, len(pair))), pair[opens]
-        term, docs = pair // len(rests), pair % len(rests)
+        docs, term, count = count_terms(rests)
         weights = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[docs] / lengths.mean()))
         self.vocabulary = len(idf)
-        self._hold(np.arange(len(rests)), term, docs, weights)
+        self.terms = np.split(term, np.searchsorted(docs, np.arange(1, len(rests))))
+        order = np.argsort(term, kind="stable")
+        self._hold(np.arange(len(rests)), term[order], docs[order], np.round(weights[order] * 2**36) / 2**36)
 
     def _hold(self, rests: np.ndarray, term: np.ndarray, docs: np.ndarray, weights: np.ndarray) -> None:
         """Index ``rests``; ``docs`` are places among them."""
         self.rests, self.term, self.docs, self.weights = rests, term, docs, weights
         self.starts = np.searchsorted(term, np.arange(self.vocabulary + 1))
-        common = np.flatnonzero(4 * np.diff(self.starts) >= max(1, len(rests)))
+        common = np.flatnonzero(8 * np.diff(self.starts) >= max(1, len(rests)))
         self.row = np.full(self.vocabulary, -1)
         self.row[common] = np.arange(len(common))
         own = self.row[term] >= 0
         self.table = np.zeros((len(common), len(rests)))
         self.table[self.row[term[own]], docs[own]] = weights[own]
 
-    def ranked(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a term with ``ids``, best first. Used ones never come back."""
+    def scores(self, queries: list[np.ndarray], unused: np.ndarray) -> np.ndarray:
+        """For every query, given as its different ids, the scores of the rests that the index holds from now on."""
         left = unused[self.rests]
         if 4 * np.count_nonzero(left) <= 3 * len(left):
             held = left[self.docs]
             self._hold(self.rests[left], self.term[held], (np.cumsum(left) - 1)[self.docs[held]], self.weights[held])
-            left = left[left]
-        terms, _ = counted(ids)
+        query, terms = np.repeat(np.arange(len(queries)), [len(ids) for ids in queries]), np.concatenate(queries)
         row = self.row[terms]
-        rare = terms[row < 0]
-        spans = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist()) if a < b]
-        score = np.zeros(len(left))
-        if spans:
-            score += np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), len(left))
-        for at in row[row >= 0].tolist():
-            score += self.table[at]
-        found = np.flatnonzero((score > 0) & left)
-        return self.rests[found[np.argsort(-score[found], kind="stable")]]
+        wanted = np.zeros((len(queries), len(self.table)))
+        wanted[query[row >= 0], row[row >= 0]] = 1
+        query, terms = query[row < 0], terms[row < 0]
+        size = self.starts[terms + 1] - self.starts[terms]
+        at = np.repeat(self.starts[terms] - np.cumsum(size) + size, size)
+        at += np.arange(len(at))
+        shape = len(queries), len(self.rests)
+        rare = np.bincount(np.repeat(query * shape[1], size) + self.docs[at], self.weights[at], shape[0] * shape[1])
+        return wanted @ self.table + rare.reshape(shape)
+
+    def best(self, score: np.ndarray, unused: np.ndarray, first: int = 16) -> Iterator[np.ndarray]:
+        """Unused rests with a score, best first: some ``first`` ones, then all others."""
+        found = np.flatnonzero((score > 0) & unused[self.rests])
+        score = score[found]
+        least = np.partition(score, -first)[-first] if len(score) > first else 0
+        for part in (score >= least, score < least):
+            yield self.rests[found[part][np.argsort(-score[part], kind="stable")]]
+
+    def ranked(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
+        """Unused rests that share a term with ``ids``, best first. Used ones never come back."""
+        return np.concatenate([*self.best(self.scores([np.unique(ids)], unused)[0], unused)])
 
 
 def pack_rests(rests: list[np.ndarray], idf: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
@@ -273,6 +298,7 @@ def pack_rests(rests: list[np.ndarray], idf: np.ndarray, window: int) -> list[li
     sequences: list[list[tuple[int, int, int]]] = []
     order, seed = np.argsort([-len(ids) for ids in rests], kind="stable"), 0
     left = sum(len(ids) for ids in rests)
+    scores: dict[int, np.ndarray] = {}
 
     def take(rest: int, sequence: list, room: int) -> int:
         n = min(room, len(rests[rest]) - int(used[rest]))
@@ -288,7 +314,11 @@ def pack_rests(rests: list[np.ndarray], idf: np.ndarray, window: int) -> list[li
         sequence: list[tuple[int, int, int]] = []
         room = take(order[seed], sequence, size)
         if room:
-            for rest in index.ranked(rests[order[seed]], unused):
+            if seed not in scores:
+                following = seed + np.flatnonzero(unused[order[seed:]])[:BLOCK - 1]
+                block = [seed, *following[following > seed].tolist()]
+                scores = dict(zip(block, index.scores([index.terms[order[at]] for at in block], unused)))
+            for rest in chain.from_iterable(index.best(scores[seed], unused)):
                 room = take(rest, sequence, room)
                 if not room:
                     break
@@ -315,9 +345,9 @@ def pack(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", w
     spark, staged = docs.sparkSession, scratch_path(docs.sparkSession, "pieces")
     _tokenise(docs, key, text, vocabulary, window).write.parquet(staged)
     pieces = spark.read.parquet(staged)
-    rests = pieces.where("ids IS NOT NULL").select("lot", "ids")
+    rests = pieces.where("terms IS NOT NULL").select("lot", "terms")
     n = rests.count()
-    frequencies = document_frequencies(pieces, len(vocabulary.splitlines()) + 1)
+    frequencies = document_frequencies(rests, len(vocabulary.splitlines()) + 1)
     idf = np.log(1 + (n - frequencies + 0.5) / (frequencies + 0.5))
     kind = docs.schema[key].dataType.simpleString()
 
@@ -340,7 +370,7 @@ def pack(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", w
 
     def sketch(batches):
         for batch in batches:
-            rows = sketches([np.frombuffer(value.as_buffer(), np.uint32) for value in batch.column(1)], idf)
+            rows = sketches(batch.column(1), idf)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in rows], pa.binary())], ["lot", "vector"])
 
     vectors = scratch_path(spark, "sketches")
@@ -348,18 +378,18 @@ def pack(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text", w
     tree, places, shards = group_rests(spark.read.parquet(vectors), shard_rows)
     sent = spark.sparkContext.broadcast((tree, places))
 
-    def deal(batches):
-        for batch in batches:
-            lot = batch["lot"].to_numpy()
-            shard = lot % max(1, shards)
-            own = np.flatnonzero(batch["ids"].is_valid().to_numpy(zero_copy_only=False))
-            if len(own):
-                leaves = sent.value[0].leaves(sketches([np.frombuffer(batch["ids"][int(row)].as_buffer(), np.uint32) for row in own], idf))
-                first, parts = np.array([sent.value[1].get(leaf, (0, 1)) for leaf in leaves.tolist()]).T
-                shard[own] = first + lot[own] % parts
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], [*batch.schema.names, "shard"])
-
-    dealt = pieces.mapInArrow(deal, f"`{key}` {kind}, lot long, start long, crc long, doc_tokens long, ids binary, shard long")
+    @F.arrow_udf("long")
+    def deal(lot: pa.Array, terms: pa.Array) -> pa.Array:
+        lot = lot.to_numpy()
+        shard = lot % max(1, shards)
+        own = np.flatnonzero(terms.is_valid().to_numpy(zero_copy_only=False))
+        if len(own):
+            leaves = sent.value[0].leaves(sketches(terms.take(pa.array(own)), idf))
+            first, parts = np.array([sent.value[1].get(leaf, (0, 1)) for leaf in leaves.tolist()]).T
+            shard[own] = first + lot[own] % parts
+        return pa.array(shard)
+
+    dealt = pieces.withColumn("shard", deal("lot", "terms")).drop("terms")
     return dealt.groupBy("shard").applyInArrow(fill, f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 

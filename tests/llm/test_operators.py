@@ -13,11 +13,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from stockcast.llm import (decontamination, html_extraction, jaccard_join, language_id, license_scan, line_dedup, packing, quality_classifier,
-                           repetition, sharding)
+                           repetition, sharding, token_ids)
 from stockcast.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, score string, n_lines string"
@@ -346,3 +347,32 @@ def test_ids_of_a_text_with_an_end_mark():
     encoder, whole = packing.encoding(packing.read_ranks(packing.default_ranks())), tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     text = "One text. <|endoftext|>\n Another <|endoftext|>"
     assert encoder.encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_ids_of_text_columns_equal_those_of_single_texts():
+    ranks = packing.read_ranks(packing.default_ranks())
+    pick = random.Random(12)
+    parts = [" ", "  ", "\n", "\t", "\xa0", "\u3000", "\u2003", "\x85", "\x1c", "a", "the", "'s", "12", "\u00e9", "\u6f22\u5b57", "!", "<|endoftext|>", "<|end", "\U0001F600"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(3000)] + [None, ""]  # made up for this test
+    whole, found = packing.encoding(ranks), list(token_ids.TextEncoder(ranks).encode(pa.array(texts)))
+    assert [ids.tolist() for ids in found] == [whole.encode(text or "", allowed_special="all") for text in texts]
+
+
+def test_each_different_word_is_encoded_once():
+    ranks = packing.read_ranks(packing.default_ranks())
+    encoder, seen = token_ids.TextEncoder(ranks), []
+    inner = encoder.encoder
+
+    class Spy:
+        def encode_to_numpy(self, text, **options):
+            seen.append(text)
+            return inner.encode_to_numpy(text, **options)
+
+    encoder.encoder = Spy()
+    assert len(list(encoder.encode(pa.array(["one two" + " two" * 500] * 20)))) == 20
+    assert [text.split(token_ids.END_MARK) for text in seen] == [["one", " two"]]
+
+
+def test_packing_of_a_long_run_of_blanks(spark):
+    blank = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b")], "doc_id long, text string")
+    assert packing.pack(blank, packing.default_ranks()).groupBy().sum("length").first()[0] > 3
